@@ -103,11 +103,13 @@ def pr_curve_ranked(
     rows = df.filter(valid_label(label)).select(
         *id_cols,
         score_bucket(F.col(roles.score), decimal_places).alias("bucket"),
+        F.col(roles.score).alias("_sa_score"),
         label.cast("long").alias("_sa_label"),
     )
+    # Rows tying on bucket and ids (redeliveries that differ) are ordered by score, then label.
     ranked = global_positions(
         rows,
-        [F.col("bucket").desc_nulls_last(), *ties],
+        [F.col("bucket").desc_nulls_last(), *ties, F.col("_sa_score").asc_nulls_last(), F.col("_sa_label").asc()],
         pos_col="rank",
         running={"tp_cum": F.col("_sa_label")},
         group_totals={"_sa_p": F.col("_sa_label")},

@@ -11,7 +11,7 @@ from score_audit.functions.outcomes import ERROR_KINDS, OUTCOMES, count_kind
 from score_audit.functions.timeline import days_since_epoch
 from score_audit.operators.ordering import global_positions, sequence_within
 from score_audit.operators.outcomes import KIND
-from score_audit.roles import DEFAULT_ROLES, Roles
+from score_audit.roles import DEFAULT_ROLES, Roles, orderable_columns
 
 _FLAG = "_sa_flag"
 
@@ -71,7 +71,12 @@ def error_histories(
     rows = classified.filter(F.col(roles.entity).isNotNull())
     flag = F.when(F.col(KIND).isin(*kinds), F.lit(1)).otherwise(F.lit(0))
     numbered = sequence_within(
-        rows, [roles.entity], roles.history_order(), seq_col=seq_col, group_totals={_FLAG: flag}, name="error_histories"
+        rows,
+        [roles.entity],
+        roles.history_order(orderable_columns(rows)),
+        seq_col=seq_col,
+        group_totals={_FLAG: flag},
+        name="error_histories",
     )
     return numbered.filter(F.col(_FLAG) > 0).drop(_FLAG)
 
@@ -86,7 +91,7 @@ def entity_history(classified: DataFrame, roles: Roles, entity_id: str, seq_col:
     dtype = classified.schema[roles.entity].dataType.simpleString()
     wanted = F.lit(entity_id).try_cast(dtype) if dtype != "string" else F.lit(entity_id)
     rows = classified.filter(F.col(roles.entity) == wanted)
-    return global_positions(rows, roles.history_order(), pos_col=seq_col, name="entity_history")
+    return global_positions(rows, roles.history_order(orderable_columns(rows)), pos_col=seq_col, name="entity_history")
 
 
 def history_extents(df: DataFrame, roles: Roles = DEFAULT_ROLES, with_counts: bool = False) -> DataFrame:
@@ -136,7 +141,7 @@ def history_segments(df: DataFrame, roles: Roles = DEFAULT_ROLES, qualify_kinds:
     numbered = sequence_within(
         rows,
         [roles.entity],
-        roles.history_order(),
+        roles.history_order(orderable_columns(rows)),
         group_totals=totals,
         next_cols=[roles.time, roles.amount],
         name="history_segments",

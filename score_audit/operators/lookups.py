@@ -18,7 +18,7 @@ from score_audit.functions.text import requested_kinds
 from score_audit.operators.entities import history_segments
 from score_audit.operators.ordering import sequence_within
 from score_audit.operators.outcomes import KIND, classify_outcomes, highlight_errors
-from score_audit.roles import DEFAULT_ROLES, Roles
+from score_audit.roles import DEFAULT_ROLES, Roles, orderable_columns
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -109,7 +109,7 @@ def lookup_history_review(lookups: DataFrame, payments: DataFrame, roles: Roles
         "request_id", F.col("_sa_req_user"), "_sa_t"
     )
     rows = requested_rows(payments, parse_requests(lookups), roles)
-    numbered = sequence_within(rows, [roles.entity], roles.history_order(), name="lookup_history")
+    numbered = sequence_within(rows, [roles.entity], roles.history_order(orderable_columns(rows)), name="lookup_history")
     matched = numbered.join(qualifying, numbered[roles.entity] == qualifying["_sa_req_user"])
     classified = highlight_errors(classify_outcomes(matched, roles, F.col("_sa_t")))
     return classified.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -37,13 +38,22 @@ class Roles:
         check_threshold(threshold)
         return replace(self, threshold=threshold)
 
-    def history_order(self) -> list:
-        """Row order inside an entity's history: time with missing times last, then ties."""
-        return [F.col(self.time).asc_nulls_last(), *[F.col(k).asc_nulls_last() for k in self.order_keys]]
+    def history_order(self, columns: Sequence[str] = ()) -> list:
+        """Row order inside an entity's history: time with missing times last, then the
+        order keys, then any further ``columns`` so that rows tying on all of those (a
+        redelivery that differs in some value) still get a repeatable place."""
+        used = {self.entity, self.time, *self.order_keys}
+        extra = [F.col(c).asc_nulls_last() for c in columns if c not in used]
+        return [F.col(self.time).asc_nulls_last(), *[F.col(k).asc_nulls_last() for k in self.order_keys], *extra]
 
 
 DEFAULT_ROLES = Roles()
 
+
+def orderable_columns(df: DataFrame) -> list[str]:
+    """Columns of atomic types, usable as sort keys."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.AtomicType)]
+
 _ROLE_KINDS = {
     "label": "integer or boolean",
     "score": "numeric",

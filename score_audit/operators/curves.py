@@ -50,7 +50,11 @@ def pr_curve(df: DataFrame, roles: Roles = DEFAULT_ROLES, decimal_places: int =
     tp_cum over all label-1 rows (NULL when there are none) and precision is
     tp_cum / (tp_cum + fp_cum). Tied rows share their bucket's point; no anchor is added.
     """
-    buckets = bucket_counts(df, roles, decimal_places, by)
+    return curve_from_buckets(bucket_counts(df, roles, decimal_places, by), by)
+
+
+def curve_from_buckets(buckets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The tie-aware curve from per-bucket ``n``, positives and negatives."""
     down = Window.partitionBy(*by).orderBy(F.col("score_bucket").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from score_audit.plans import batch
+from score_audit.streaming import jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -66,3 +67,16 @@ BATCH_JOBS: dict[str, Job] = {
 }
 
 JOBS: dict[str, Job] = dict(BATCH_JOBS)
+
+STREAM_JOBS: dict[str, Job] = {
+    "incremental_classify_append": jobs.incremental_classify_append,
+    "stream_outcome_counts": jobs.stream_outcome_counts,
+    "stream_threshold_sweep": jobs.stream_threshold_sweep,
+    "stream_pr_curve": jobs.stream_pr_curve,
+    "stream_daily_outcome_counts": jobs.stream_daily_outcome_counts,
+    "stream_user_extents": jobs.stream_user_extents,
+    "stream_error_entities": jobs.stream_error_entities,
+    "stream_dedupe_payments": jobs.stream_dedupe_payments,
+}
+
+JOBS.update(STREAM_JOBS)

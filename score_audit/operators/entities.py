@@ -81,16 +81,21 @@ def error_histories(
     return numbered.filter(F.col(_FLAG) > 0).drop(_FLAG)
 
 
-def entity_history(classified: DataFrame, roles: Roles, entity_id: str, seq_col: str = "seq") -> DataFrame:
-    """All rows of one user, oldest first, numbered from 1.
+def entity_rows(df: DataFrame, roles: Roles, entity_id: str) -> DataFrame:
+    """Rows of one user, looked up by the id as typed.
 
     The id literal is converted to the column's type (not the column to text), so the
     filter still reaches the Parquet scan; an id that cannot be converted or that no row
     has gives no rows and no error.
     """
-    dtype = classified.schema[roles.entity].dataType.simpleString()
+    dtype = df.schema[roles.entity].dataType.simpleString()
     wanted = F.lit(entity_id).try_cast(dtype) if dtype != "string" else F.lit(entity_id)
-    rows = classified.filter(F.col(roles.entity) == wanted)
+    return df.filter(F.col(roles.entity) == wanted)
+
+
+def entity_history(classified: DataFrame, roles: Roles, entity_id: str, seq_col: str = "seq") -> DataFrame:
+    """All rows of one user (see ``entity_rows``), oldest first, numbered from 1."""
+    rows = entity_rows(classified, roles, entity_id)
     return global_positions(rows, roles.history_order(orderable_columns(rows)), pos_col=seq_col, name="entity_history")
 
 

@@ -73,8 +73,9 @@ def sequence_within(
     aggs = [F.count(F.lit(1)).alias("_sa_n"), F.min(_POS).alias("_sa_first")]
     aggs += [F.sum(e).alias(f"_sa_sum_{n}") for n, e in running.items()]
     aggs += [F.sum(e).alias(f"_sa_tot_{n}") for n, e in group_totals.items()]
-    if next_cols:
-        aggs.append(F.min_by(F.struct(*[F.col(c) for c in next_cols]), F.col(_POS)).alias("_sa_head"))
+    # The first row of each chunk, one column at a time: min_by over a primitive column
+    # aggregates by hashing, where a struct would force a sort of every row.
+    aggs += [F.min_by(F.col(c), F.col(_POS)).alias(f"_sa_head_{i}") for i, c in enumerate(next_cols)]
     chunks = ranked.groupBy(*keys, _PART).agg(*aggs)
 
     in_order = Window.partitionBy(*keys).orderBy(_PART)
@@ -84,8 +85,9 @@ def sequence_within(
     cols += [F.coalesce(F.sum(f"_sa_sum_{n}").over(before), F.lit(0)).alias(f"_sa_carry_{n}") for n in running]
     cols += [F.sum(f"_sa_tot_{n}").over(whole).alias(n) for n in group_totals]
     if next_cols:
+        head = F.struct(*[F.col(f"_sa_head_{i}").alias(c) for i, c in enumerate(next_cols)])
         cols += [
-            F.lead("_sa_head").over(in_order).alias("_sa_next_head"),
+            F.lead(head).over(in_order).alias("_sa_next_head"),
             (F.col("_sa_first") + F.col("_sa_n") - 1).alias("_sa_last"),
         ]
     chunks = chunks.select(*cols)

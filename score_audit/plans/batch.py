@@ -325,7 +325,9 @@ def lookup_history_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_history_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each qualifying request's history written as CSV, one folder per request; returns
     the rows read back per request."""
-    review = lookup_history_review(spark, tables_dir)
+    # Range partitioning on (request, seq) keeps each task's rows to a few requests, so
+    # tasks write few files, while one very long history still spreads over several tasks.
+    review = lookup_history_review(spark, tables_dir).repartitionByRange("request_id", "seq")
     path = f"{_out(spark, out_dir, 'lookup_export')}/histories"
     schema = review.schema
     if not sinks.export_csv(review, path, partition_by=["request_id"]):

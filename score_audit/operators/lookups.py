@@ -134,3 +134,56 @@ def lookup_history_segments(lookups: DataFrame, payments: DataFrame, roles: Role
     segments = history_segments(rows, roles)
     matched = segments.join(qualifying, segments[roles.entity] == qualifying["_sa_req_user"])
     return matched.select("request_id", "seq", "start_ts", "end_ts", "start_price", "end_price", "segment_class")
+
+
+def lookup_history_as_of(
+    lookups: DataFrame,
+    payments: DataFrame,
+    roles: Roles = DEFAULT_ROLES,
+    known_at: str = "requested_at",
+    arrival: str = "ingest_ts",
+) -> DataFrame:
+    """Each qualifying request's classified history as it was known when the request was
+    made: only payments that had arrived by then count, for qualifying and for the rows.
+
+    Requests are matched to their user's payments by an equi-join on the user (the
+    arrival condition is a filter on the joined rows), and the rows are numbered per
+    request without gathering any request in one task.
+    """
+    t = F.col("threshold")
+    requests = lookups.select(
+        "request_id",
+        F.col("user_id").alias("_sa_req_user"),
+        F.col(known_at).alias("_sa_known_at"),
+        F.when(t.isNull() | F.isnan(t), F.lit(DEFAULT_THRESHOLD)).otherwise(t).alias("_sa_t"),
+        requested_kinds(F.col("outcome")).alias("_sa_ask"),
+    )
+    joined = payments.join(requests, payments[roles.entity] == requests["_sa_req_user"]).filter(
+        F.col(arrival) <= F.col("_sa_known_at")
+    )
+    classified = highlight_errors(classify_outcomes(joined, roles, F.col("_sa_t")))
+    ask = F.col("_sa_ask")
+    listed = F.when(ask["mode"] == "all", F.lit(1)).when(
+        (ask["mode"] == "list") & F.coalesce(F.array_contains(ask["kinds"], F.col(KIND)), F.lit(False)), F.lit(1)
+    ).otherwise(F.lit(0))
+    payment_columns = [c for c in orderable_columns(payments) if c in classified.columns]
+    numbered = sequence_within(
+        classified,
+        ["request_id"],
+        roles.history_order(payment_columns),
+        group_totals={"_sa_listed": listed},
+        name="lookup_as_of",
+    )
+    return numbered.filter(F.col("_sa_listed") > 0).select(
+        "request_id",
+        "seq",
+        *[c for c in ("txn_id",) if c in numbered.columns],
+        roles.entity,
+        roles.time,
+        roles.amount,
+        roles.label,
+        roles.score,
+        "predicted_label",
+        KIND,
+        "highlight",
+    )

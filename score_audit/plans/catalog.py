@@ -77,6 +77,8 @@ STREAM_JOBS: dict[str, Job] = {
     "stream_user_extents": jobs.stream_user_extents,
     "stream_error_entities": jobs.stream_error_entities,
     "stream_dedupe_payments": jobs.stream_dedupe_payments,
+    "stream_error_histories": jobs.stream_error_histories,
+    "stream_lookup_review": jobs.stream_lookup_review,
 }
 
 JOBS.update(STREAM_JOBS)

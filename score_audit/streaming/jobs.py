@@ -9,6 +9,7 @@ counted twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +17,13 @@ from score_audit.functions.buckets import score_bucket, threshold_bin
 from score_audit.functions.outcomes import ERROR_KINDS, OUTCOMES, count_kind, scorable, valid_label
 from score_audit.functions.timeline import as_event_time, event_day
 from score_audit.operators.curves import curve_from_buckets
+from score_audit.operators.entities import error_histories
+from score_audit.operators.lookups import lookup_history_as_of
 from score_audit.operators.outcomes import KIND, classify_outcomes
 from score_audit.operators.sweeps import sweep_from_bins
 from score_audit.roles import DEFAULT_ROLES, check_roles
 from score_audit.sources.storage import job_folder
-from score_audit.sources.tables import grid_thresholds, read_threshold_grid
+from score_audit.sources.tables import grid_thresholds, read_payments, read_threshold_grid
 from score_audit.streaming.sinks import (
     append_files,
     append_versions,
@@ -28,7 +31,7 @@ from score_audit.streaming.sinks import (
     replace_each_batch,
     run_until_caught_up,
 )
-from score_audit.streaming.sources import read_payment_stream
+from score_audit.streaming.sources import read_payment_stream, read_table_stream
 
 ROLES = DEFAULT_ROLES
 DEFAULT_THRESHOLD = 0.5
@@ -37,6 +40,11 @@ LATE_ARRIVAL = "21 days"
 # How long after a payment a redelivery of it is still recognised.
 REDELIVERY_WINDOW = "3 days"
 
+_REVIEW_SCHEMA = (
+    "request_id bigint, seq bigint, txn_id bigint, user_id string, use_dt timestamp_ntz, price double, label int, "
+    "probability double, predicted_label int, classification_type string, highlight string"
+)
+
 
 def _folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else job_folder(spark, name)
@@ -198,3 +206,77 @@ def stream_dedupe_payments(
     )
     run_until_caught_up(append_files(first, f"{out}/payments", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/payments")
+
+
+def stream_error_histories(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Whole time-ordered histories of users with a false negative at 0.5, kept current.
+
+    Each micro-batch appends its classified rows to a history table and records users
+    whose first false negative it brings. Every user touched by the batch who has a false
+    negative so far -- including one whose late rows change the order -- gets the whole
+    history re-numbered and written as a new version; the result is each user's newest
+    version.
+    """
+    out = _folder(spark, out_dir, "stream_error_histories")
+    stream = classify_outcomes(_payments(spark, tables_dir, max_files_per_trigger), ROLES, DEFAULT_THRESHOLD)
+    user = ROLES.entity
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/classified/batch_id={batch_id}")
+        batch = spark.read.parquet(f"{out}/classified/batch_id={batch_id}")
+        fn_users = batch.filter((F.col(KIND) == "FN") & F.col(user).isNotNull()).select(user).distinct()
+        fn_users.write.mode("overwrite").parquet(f"{out}/fn_users/batch_id={batch_id}")
+        known_fn = spark.read.parquet(f"{out}/fn_users").filter(F.col("batch_id") <= batch_id).select(user).distinct()
+        touched = batch.filter(F.col(user).isNotNull()).select(user).distinct().join(known_fn, user, "left_semi")
+        history = (
+            spark.read.parquet(f"{out}/classified")
+            .filter(F.col("batch_id") <= batch_id)
+            .drop("batch_id")
+            .join(touched, user, "left_semi")
+        )
+        error_histories(history, ROLES, ("FN",)).write.mode("overwrite").parquet(f"{out}/histories/batch_id={batch_id}")
+
+    query = (
+        stream.writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+    try:
+        versions = spark.read.parquet(f"{out}/histories")
+    except AnalysisException:
+        # No batch has run yet: the histories are empty.
+        return spark.createDataFrame([], stream.schema.add("seq", "long"))
+    newest = versions.groupBy(user).agg(F.max("batch_id").alias("batch_id"))
+    latest = versions.join(newest, [user, "batch_id"], "left_semi")
+    return latest.select(*stream.columns, "seq")
+
+
+def stream_lookup_review(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Answer analyst lookups as they arrive with the requested user's classified history
+    as known at request time (payments that had arrived by then), at the request's
+    threshold, numbered by time with error highlights."""
+    out = _folder(spark, out_dir, "stream_lookup_review")
+    requests = read_table_stream(spark, tables_dir, "user_lookups", max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        payments = read_payments(spark, tables_dir)
+        lookup_history_as_of(batch, payments, ROLES).write.mode("overwrite").parquet(f"{out}/reviews/batch_id={batch_id}")
+
+    query = (
+        requests.writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+    try:
+        return spark.read.parquet(f"{out}/reviews").drop("batch_id")
+    except AnalysisException:
+        # No request has arrived yet.
+        return spark.createDataFrame([], _REVIEW_SCHEMA)

@@ -17,6 +17,7 @@ SAME_AS_BATCH = {
     "stream_threshold_sweep": "threshold_sweep",
     "stream_pr_curve": "pr_curve",
     "stream_dedupe_payments": "payments_dedupe",
+    "stream_error_histories": "error_histories",
 }
 
 

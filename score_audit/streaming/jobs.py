@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from score_audit.functions.buckets import score_bucket, threshold_bin
 from score_audit.functions.outcomes import ERROR_KINDS, OUTCOMES, count_kind, scorable, valid_label
 from score_audit.functions.timeline import as_event_time, event_day
+from score_audit.operators.cleaning import dedupe_deliveries
 from score_audit.operators.curves import curve_from_buckets
 from score_audit.operators.entities import error_histories
 from score_audit.operators.lookups import lookup_history_as_of
@@ -37,7 +38,7 @@ ROLES = DEFAULT_ROLES
 DEFAULT_THRESHOLD = 0.5
 # How late a payment may arrive after it happened and still count on its own day.
 LATE_ARRIVAL = "21 days"
-# How long after a payment a redelivery of it is still recognised.
+# How long after a payment's first delivery a redelivery of it is still recognised.
 REDELIVERY_WINDOW = "3 days"
 
 _REVIEW_SCHEMA = (
@@ -194,18 +195,41 @@ def stream_dedupe_payments(
 ) -> DataFrame:
     """Pass each payment on once, dropping redeliveries of a txn_id within three days.
 
-    The state holds each txn_id only until the arrival-time watermark passes it.
+    Each micro-batch keeps its earliest delivery of every txn_id, then drops the txn_ids
+    already written by earlier batches whose delivery falls within three days before the
+    batch's earliest arrival (the output's Parquet statistics let that read skip older
+    files). A batch writes only its own ``batch_id`` folder, so a re-run replaces it.
     """
     out = _folder(spark, out_dir, "stream_dedupe")
     stream = _payments(spark, tables_dir, max_files_per_trigger)
-    first = (
-        stream.withColumn("_sa_arrival", as_event_time(F.col("ingest_ts")))
-        .withWatermark("_sa_arrival", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["txn_id"])
-        .drop("_sa_arrival")
+    columns = stream.columns
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        firsts = dedupe_deliveries(batch, "txn_id", "ingest_ts")
+        earliest = batch.agg(F.min("ingest_ts")).first()[0]
+        if earliest is None:
+            return
+        try:
+            written = spark.read.parquet(f"{out}/payments")
+        except AnalysisException:
+            written = None
+        if written is not None:
+            horizon = F.lit(earliest).cast("timestamp_ntz") - F.expr(f"INTERVAL {REDELIVERY_WINDOW}")
+            recent = written.filter((F.col("batch_id") < batch_id) & (F.col("ingest_ts") >= horizon)).select("txn_id")
+            firsts = firsts.join(recent, "txn_id", "left_anti")
+        firsts.select(*columns).write.mode("overwrite").parquet(f"{out}/payments/batch_id={batch_id}")
+
+    query = (
+        stream.writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    run_until_caught_up(append_files(first, f"{out}/payments", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/payments")
+    run_until_caught_up(query)
+    try:
+        return spark.read.parquet(f"{out}/payments").select(*columns)
+    except AnalysisException:
+        return spark.createDataFrame([], stream.schema)
 
 
 def stream_error_histories(

@@ -13,7 +13,6 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from score_audit.functions.buckets import score_bucket
 from score_audit.functions.outcomes import scorable, valid_label
@@ -129,119 +128,99 @@ def pr_curve_ranked(
     )
 
 
-_APPROX_SCHEMA = T.StructType(
-    [
-        T.StructField("k", T.LongType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("tp", T.LongType()),
-        T.StructField("fp", T.LongType()),
-        T.StructField("recall", T.DoubleType()),
-        T.StructField("precision", T.DoubleType()),
-    ]
-)
+def _score_counts(df: DataFrame, roles: Roles) -> DataFrame:
+    """Scorable rows aggregated to distinct scores, ordered from the lowest up, with the
+    number of rows (and positives) scoring at or above each one.
+
+    Only distinct scores are ordered, after a map-side combined aggregation, so the
+    ordering works on far fewer rows than the table has.
+    """
+    label, score = F.col(roles.label), F.col(roles.score)
+    counts = (
+        df.filter(scorable(label, score))
+        .groupBy(score.cast("double").alias("s"))
+        .agg(F.count(F.lit(1)).cast("long").alias("n"), F.count_if(label == 1).cast("long").alias("pos"))
+    )
+    ordered = global_positions(
+        counts,
+        [F.col("s").asc()],
+        pos_col="_sa_rank",
+        running={"_sa_le": F.col("n"), "_sa_pos_le": F.col("pos")},
+        group_totals={"n_all": F.col("n"), "p_all": F.col("pos")},
+        next_cols=["s"],
+        name="score_counts",
+    )
+    # Rows at or above s = all rows minus those strictly below it.
+    return ordered.select(
+        "s",
+        "n",
+        "pos",
+        "n_all",
+        "p_all",
+        (F.col("n_all") - F.col("_sa_le") + F.col("n")).alias("count_ge"),
+        (F.col("p_all") - F.col("_sa_pos_le") + F.col("pos")).alias("tp_ge"),
+        F.col("next_s").alias("higher_s"),
+    )
 
 
 def approx_pr_curve(df: DataFrame, roles: Roles = DEFAULT_ROLES, points: int = 1000) -> DataFrame:
     """The curve on unrounded scores at ``points`` score quantiles, exact at each threshold.
 
-    Scorable rows are ranked by score (high first) with a running count of positives. For
-    quantile k the row at rank ceil(k N / points) names a score; the threshold is that
-    score or the next higher distinct score, whichever has a share of rows at or above it
-    closer to k / points, so heavy ties cannot push the share off target. Only those at
-    most 2 x points scores are ever looked up, through broadcasts of that bounded size.
+    For quantile k the target is k / points of the scorable rows at or above the
+    threshold. Each distinct score s covers the targets between the count at the next
+    higher score and its own count; of s and that higher score the one whose share is
+    closer to the target is chosen, so heavy ties cannot push the share further off than
+    any threshold would. Counts at the chosen score are exact.
     """
-    spark = df.sparkSession
-    label, score = F.col(roles.label), F.col(roles.score)
-    valid = df.filter(scorable(label, score)).select(score.cast("double").alias("s"), label.cast("long").alias("l"))
-    ranked = global_positions(
-        valid,
-        [F.col("s").desc()],
-        pos_col="r",
-        running={"tp": F.col("l")},
-        group_totals={"n_all": F.lit(1), "p_all": F.col("l")},
-        name="approx_pr_curve",
-    )
-    ranked = materialize(ranked.select("s", "r", "tp", "n_all", "p_all"), "approx_pr_curve_ranked")
-    totals = ranked.agg(F.max("n_all").alias("n"), F.max("p_all").alias("p")).first()
-    if not totals or not totals["n"]:
-        return spark.createDataFrame([], _APPROX_SCHEMA)
-    n, p = int(totals["n"]), int(totals["p"])
-
-    k = F.col("id")
-    targets = spark.range(1, points + 1).select(
-        k.alias("k"), F.call_function("div", k * F.lit(n) + F.lit(points - 1), F.lit(points)).alias("target_rank")
+    counts = _score_counts(df, roles)
+    n, p = F.col("n_all"), F.col("p_all")
+    above_count = F.col("count_ge")
+    below_count = F.col("count_ge") - F.col("n")
+    k_lo = F.call_function("div", below_count * F.lit(points), n) + 1
+    k_hi = F.call_function("div", above_count * F.lit(points), n)
+    covered = counts.select(
+        "*", F.explode(F.when(k_hi >= k_lo, F.sequence(k_lo, k_hi)).otherwise(F.array().cast("array<long>"))).alias("k")
     )
-    at_target = ranked.join(F.broadcast(targets), ranked["r"] == targets["target_rank"]).select("k", F.col("s").alias("v"))
-    values = at_target.select("v").distinct()
-    groups = (
-        ranked.join(F.broadcast(values), ranked["s"] == values["v"])
-        .groupBy("v")
-        .agg(F.min("r").alias("first_r"), F.max("r").alias("last_r"), F.max("tp").alias("tp_last"))
+    above_gap = above_count * F.lit(points) - F.col("k") * n
+    below_gap = F.col("k") * n - below_count * F.lit(points)
+    use_below = F.col("higher_s").isNotNull() & (below_gap < above_gap)
+    threshold = F.when(use_below, F.col("higher_s")).otherwise(F.col("s"))
+    count_ge = F.when(use_below, below_count).otherwise(above_count)
+    tp = F.when(use_below, F.col("tp_ge") - F.col("pos")).otherwise(F.col("tp_ge"))
+    chosen = covered.select(
+        F.col("k").cast("long").alias("k"), threshold.alias("threshold"), tp.cast("long").alias("tp"), count_ge.alias("_n"), p
     )
-    before = groups.select("v", (F.col("first_r") - 1).alias("prev_r")).filter(F.col("prev_r") >= 1)
-    prev = ranked.join(F.broadcast(before), ranked["r"] == before["prev_r"]).select(
-        "v", F.col("s").alias("prev_s"), F.col("tp").alias("prev_tp")
-    )
-    chosen = at_target.join(groups, "v").join(prev, "v", "left")
-    # Pick the side whose count at-or-above is closer to k N / points (exact integers).
-    above_gap = F.col("last_r") * F.lit(points) - F.col("k") * F.lit(n)
-    below_gap = F.col("k") * F.lit(n) - (F.col("first_r") - 1) * F.lit(points)
-    use_below = F.col("prev_s").isNotNull() & (below_gap < above_gap)
-    threshold = F.when(use_below, F.col("prev_s")).otherwise(F.col("v"))
-    count_ge = F.when(use_below, F.col("first_r") - 1).otherwise(F.col("last_r"))
-    tp = F.when(use_below, F.col("prev_tp")).otherwise(F.col("tp_last")).cast("long")
-    out = chosen.select(F.col("k").cast("long").alias("k"), threshold.alias("threshold"), tp.alias("tp"), count_ge.cast("long").alias("_n"))
-    return out.select(
+    return chosen.select(
         "k",
         "threshold",
         "tp",
-        (F.col("_n") - F.col("tp")).alias("fp"),
-        ratio_or_null(F.col("tp"), F.lit(p)).alias("recall"),
+        (F.col("_n") - F.col("tp")).cast("long").alias("fp"),
+        ratio_or_null(F.col("tp"), F.col("p_all")).alias("recall"),
         ratio_or_null(F.col("tp"), F.col("_n")).alias("precision"),
     )
 
 
-_TARGET_SCHEMA = T.StructType(
-    [
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("tp", T.LongType()),
-        T.StructField("fp", T.LongType()),
-        T.StructField("fn", T.LongType()),
-        T.StructField("recall", T.DoubleType()),
-        T.StructField("precision", T.DoubleType()),
-    ]
-)
-
-
 def threshold_for_target_recall(df: DataFrame, roles: Roles = DEFAULT_ROLES, target_recall: float = 0.9) -> DataFrame:
     """The highest score threshold whose recall still reaches the target, with its counts.
 
-    Recall only changes at label-1 scores, so the answer is the m-th highest label-1 score
-    with m = ceil(target x positives): any higher candidate catches fewer than m. It is
-    found by a global ranking of the label-1 scores; no row when there are no positives.
+    Candidates are the distinct scores of scorable rows. With the positives at or above
+    every distinct score known, the answer is the highest score catching at least
+    ceil(target x positives) of them; no row when there are no positives.
     """
-    spark = df.sparkSession
-    label, score = F.col(roles.label), F.col(roles.score)
-    valid = df.filter(scorable(label, score)).select(score.cast("double").alias("s"), label.alias("l"))
-    positives = valid.filter(F.col("l") == 1).select("s")
-    ranked = global_positions(positives, [F.col("s").desc()], pos_col="r", group_totals={"p_all": F.lit(1)}, name="target_recall")
-    ranked = materialize(ranked.select("s", "r", "p_all"), "target_recall_ranked")
-    head = ranked.agg(F.max("p_all").alias("p")).first()
-    if not head or not head["p"]:
-        return spark.createDataFrame([], _TARGET_SCHEMA)
     share = Fraction(target_recall).limit_denominator(1_000_000)
-    m = max(1, -((-int(head["p"]) * share.numerator) // share.denominator))
-    t = ranked.filter(F.col("r") == m).select("s").first()["s"]
-    counts = valid.agg(
-        F.count_if((F.col("l") == 1) & (F.col("s") >= t)).cast("long").alias("tp"),
-        F.count_if((F.col("l") == 0) & (F.col("s") >= t)).cast("long").alias("fp"),
-        F.count_if((F.col("l") == 1) & (F.col("s") < t)).cast("long").alias("fn"),
+    counts = _score_counts(df, roles)
+    needed = F.call_function("div", F.col("p_all") * F.lit(share.numerator) + F.lit(share.denominator - 1), F.lit(share.denominator))
+    best = (
+        counts.filter((F.col("p_all") > 0) & (F.col("tp_ge") >= needed))
+        .agg(F.max_by(F.struct("s", "tp_ge", "count_ge", "p_all"), F.col("s")).alias("b"))
+        .filter(F.col("b").isNotNull())
     )
-    return counts.select(
-        F.lit(t).cast("double").alias("threshold"),
-        "tp",
-        "fp",
-        "fn",
-        ratio_or_null(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
-        ratio_or_null(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+    tp, n_ge, p = F.col("b.tp_ge"), F.col("b.count_ge"), F.col("b.p_all")
+    return best.select(
+        F.col("b.s").alias("threshold"),
+        tp.cast("long").alias("tp"),
+        (n_ge - tp).cast("long").alias("fp"),
+        (p - tp).cast("long").alias("fn"),
+        ratio_or_null(tp, p).alias("recall"),
+        ratio_or_null(tp, n_ge).alias("precision"),
     )

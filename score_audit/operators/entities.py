@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from score_audit.functions.outcomes import ERROR_KINDS, OUTCOMES, count_kind
 from score_audit.functions.timeline import days_since_epoch
+from score_audit.operators.joins import keep_matching
 from score_audit.operators.ordering import global_positions, sequence_within
 from score_audit.operators.outcomes import KIND
 from score_audit.roles import DEFAULT_ROLES, Roles, orderable_columns
 
-_FLAG = "_sa_flag"
-
-
 def _check_kinds(kinds: Sequence[str]) -> list[str]:
     kinds = list(kinds)
     unknown = [k for k in kinds if k not in OUTCOMES]
@@ -64,21 +62,16 @@ def error_histories(
     row of the given kinds.
 
     ``seq`` numbers each user's rows from 1 by time (missing times last), then the tie
-    keys. Whether a user qualifies is summed per (user, partition) chunk during the
-    numbering, so no user's rows are ever gathered in one place.
+    keys. The qualifying users come from one aggregation; only their rows are then
+    numbered, and no user's rows are ever gathered in one task.
     """
     kinds = _check_kinds(kinds)
     rows = classified.filter(F.col(roles.entity).isNotNull())
-    flag = F.when(F.col(KIND).isin(*kinds), F.lit(1)).otherwise(F.lit(0))
-    numbered = sequence_within(
-        rows,
-        [roles.entity],
-        roles.history_order(orderable_columns(rows)),
-        seq_col=seq_col,
-        group_totals={_FLAG: flag},
-        name="error_histories",
+    users = rows.filter(F.col(KIND).isin(*kinds)).select(roles.entity)
+    wanted = keep_matching(rows, users, [roles.entity]).select(*rows.columns)
+    return sequence_within(
+        wanted, [roles.entity], roles.history_order(orderable_columns(rows)), seq_col=seq_col, name="error_histories"
     )
-    return numbered.filter(F.col(_FLAG) > 0).drop(_FLAG)
 
 
 def entity_rows(df: DataFrame, roles: Roles, entity_id: str) -> DataFrame:
@@ -135,24 +128,19 @@ def history_segments(df: DataFrame, roles: Roles = DEFAULT_ROLES, qualify_kinds:
     frame) only users having a row of those kinds, timed or not, are kept.
     """
     rows = df.filter(F.col(roles.entity).isNotNull())
-    totals = {}
     if qualify_kinds is not None:
         kinds = _check_kinds(qualify_kinds)
-        totals[_FLAG] = F.when(F.col(KIND).isin(*kinds), F.lit(1)).otherwise(F.lit(0))
-    else:
-        rows = rows.filter(F.col(roles.time).isNotNull())
-    # Untimed rows sort after every timed row, so the numbering of timed rows is the same
-    # as if they were alone, and a timed row followed by an untimed one ends no segment.
+        users = rows.filter(F.col(KIND).isin(*kinds)).select(roles.entity)
+        rows = keep_matching(rows, users, [roles.entity]).select(*rows.columns)
+    # Only timed rows are numbered: segments join consecutive timed payments.
+    rows = rows.filter(F.col(roles.time).isNotNull())
     numbered = sequence_within(
         rows,
         [roles.entity],
         roles.history_order(orderable_columns(rows)),
-        group_totals=totals,
         next_cols=[roles.time, roles.amount],
         name="history_segments",
     )
-    if totals:
-        numbered = numbered.filter(F.col(_FLAG) > 0)
     start, end = F.col(roles.time), F.col(f"next_{roles.time}")
     label = F.col(roles.label)
     segments = numbered.filter(start.isNotNull() & end.isNotNull() & label.isin(0, 1))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from score_audit.functions.outcomes import score_missing
 from score_audit.functions.text import requested_kinds
 from score_audit.operators.entities import history_segments
+from score_audit.operators.joins import keep_matching
 from score_audit.operators.ordering import sequence_within
 from score_audit.operators.outcomes import KIND, classify_outcomes, highlight_errors
 from score_audit.roles import DEFAULT_ROLES, Roles, orderable_columns
@@ -37,8 +38,8 @@ def parse_requests(lookups: DataFrame, default_threshold: float = DEFAULT_THRESH
 
 def requested_rows(payments: DataFrame, requests: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Payments of the users some request names (exact match), each user once."""
-    users = requests.select(F.col("_sa_req_user").alias(roles.entity)).distinct()
-    return payments.join(users, roles.entity, "left_semi")
+    users = requests.select(F.col("_sa_req_user").alias(roles.entity))
+    return keep_matching(payments, users, [roles.entity]).select(*payments.columns)
 
 
 def user_score_stats(rows: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:

@@ -325,10 +325,13 @@ def lookup_history_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_history_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each qualifying request's history written as CSV, one folder per request; returns
     the rows read back per request."""
+    out = _out(spark, out_dir, "lookup_export")
+    # Written once, so the emptiness check and the export do not each recompute it.
+    review = sinks.write_table(lookup_history_review(spark, tables_dir), f"{out}/review")
     # Range partitioning on (request, seq) keeps each task's rows to a few requests, so
     # tasks write few files, while one very long history still spreads over several tasks.
-    review = lookup_history_review(spark, tables_dir).repartitionByRange("request_id", "seq")
-    path = f"{_out(spark, out_dir, 'lookup_export')}/histories"
+    review = review.repartitionByRange("request_id", "seq")
+    path = f"{out}/histories"
     schema = review.schema
     if not sinks.export_csv(review, path, partition_by=["request_id"]):
         return spark.createDataFrame([], "request_id bigint, n_rows bigint")
@@ -351,8 +354,10 @@ def export_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 def error_histories_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Histories of users with a false negative at 0.5, written as CSV and read back."""
-    histories = entities.error_histories(_classified(spark, tables_dir), ROLES, ("FN",))
-    path = f"{_out(spark, out_dir, 'histories_export')}/histories"
+    out = _out(spark, out_dir, "histories_export")
+    # Written once, so the emptiness check and the export do not each recompute it.
+    histories = sinks.write_table(entities.error_histories(_classified(spark, tables_dir), ROLES, ("FN",)), f"{out}/numbered")
+    path = f"{out}/histories"
     if not sinks.export_csv(histories, path):
         return sinks.empty_like(spark, histories.schema)
     return sinks.read_csv_export(spark, path, histories.schema)

@@ -132,12 +132,14 @@ def history_segments(df: DataFrame, roles: Roles = DEFAULT_ROLES, qualify_kinds:
         kinds = _check_kinds(qualify_kinds)
         users = rows.filter(F.col(KIND).isin(*kinds)).select(roles.entity)
         rows = keep_matching(rows, users, [roles.entity]).select(*rows.columns)
-    # Only timed rows are numbered: segments join consecutive timed payments.
-    rows = rows.filter(F.col(roles.time).isNotNull())
+    # Only timed rows are numbered, and only the columns a segment shows are carried;
+    # rows tying on time and order keys are ordered by amount, then label.
+    keep = list(dict.fromkeys([roles.entity, roles.time, *roles.order_keys, roles.amount, roles.label]))
+    rows = rows.filter(F.col(roles.time).isNotNull()).select(*keep)
     numbered = sequence_within(
         rows,
         [roles.entity],
-        roles.history_order(orderable_columns(rows)),
+        roles.history_order([roles.amount, roles.label]),
         next_cols=[roles.time, roles.amount],
         name="history_segments",
     )

@@ -3,9 +3,9 @@ WITH p AS (SELECT *, CASE WHEN probability IS NULL OR isnan(probability) THEN NU
 q AS (SELECT DISTINCT user_id FROM p WHERE label = 1 AND pred = 0 AND user_id IS NOT NULL),
 r AS (
   SELECT user_id, use_dt, price, label,
-         row_number() OVER (PARTITION BY user_id ORDER BY use_dt, txn_id, ingest_ts, shop_id NULLS LAST, price NULLS LAST, discount NULLS LAST, pay_method NULLS LAST, label NULLS LAST, probability NULLS LAST) AS i,
-         lead(use_dt) OVER (PARTITION BY user_id ORDER BY use_dt, txn_id, ingest_ts, shop_id NULLS LAST, price NULLS LAST, discount NULLS LAST, pay_method NULLS LAST, label NULLS LAST, probability NULLS LAST) AS next_dt,
-         lead(price) OVER (PARTITION BY user_id ORDER BY use_dt, txn_id, ingest_ts, shop_id NULLS LAST, price NULLS LAST, discount NULLS LAST, pay_method NULLS LAST, label NULLS LAST, probability NULLS LAST) AS next_price
+         row_number() OVER (PARTITION BY user_id ORDER BY use_dt, txn_id, ingest_ts, price NULLS LAST, label NULLS LAST) AS i,
+         lead(use_dt) OVER (PARTITION BY user_id ORDER BY use_dt, txn_id, ingest_ts, price NULLS LAST, label NULLS LAST) AS next_dt,
+         lead(price) OVER (PARTITION BY user_id ORDER BY use_dt, txn_id, ingest_ts, price NULLS LAST, label NULLS LAST) AS next_price
   FROM payments WHERE user_id IN (SELECT user_id FROM q) AND use_dt IS NOT NULL)
 SELECT user_id, CAST(i AS BIGINT) AS seq, use_dt AS start_ts, next_dt AS end_ts,
        epoch_us(use_dt) / 86400e6 AS start_day, epoch_us(next_dt) / 86400e6 AS end_day,

@@ -71,6 +71,29 @@ def threshold_sweep(df: DataFrame, roles: Roles, thresholds: Sequence[float]) ->
     return sweep_from_bins(bin_counts(df, roles, thresholds), thresholds)
 
 
+def threshold_sweep_by(df: DataFrame, roles: Roles, thresholds: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """The sweep separately for each group of ``by`` (every group with a scorable row gets
+    every threshold), still from one scan and one aggregation by (group, bin)."""
+    ts = _thresholds(thresholds)
+    label, score = F.col(roles.label), F.col(roles.score)
+    bins = (
+        df.filter(scorable(label, score))
+        .groupBy(*by, threshold_bin(score, ts).alias(_BIN))
+        .agg(F.count_if(label == 1).alias("pos"), F.count_if(label == 0).alias("neg"))
+    )
+    k = F.col(_K)
+    positive = F.col(_BIN) >= k
+    expanded = bins.select(*by, _BIN, "pos", "neg", F.explode(F.sequence(F.lit(1), F.lit(len(ts)))).alias(_K))
+    per_k = expanded.groupBy(*by, _K).agg(
+        F.sum(F.when(positive, F.col("pos")).otherwise(0)).cast("long").alias("tp"),
+        F.sum(F.when(positive, F.col("neg")).otherwise(0)).cast("long").alias("fp"),
+        F.sum(F.when(~positive, F.col("neg")).otherwise(0)).cast("long").alias("tn"),
+        F.sum(F.when(~positive, F.col("pos")).otherwise(0)).cast("long").alias("fn"),
+    )
+    counts = per_k.select(*by, threshold_at(k, ts).alias("threshold"), "tp", "fp", "tn", "fn")
+    return with_recall_precision(counts)
+
+
 def sweep_report(df: DataFrame, roles: Roles, thresholds: Sequence[float]) -> DataFrame:
     """The six-row confusion report at every threshold."""
     return report_rows(threshold_sweep(df, roles, thresholds), keys=["threshold"])

@@ -180,6 +180,13 @@ def fine_grid_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame
     return sweeps.threshold_sweep(_payments(spark, tables_dir), ROLES, _grid(spark, tables_dir, "fine"))
 
 
+def threshold_sweep_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default-grid sweep separately for payments and each review cohort, to see
+    whether one threshold suits every cohort."""
+    stacked = _with_source(_payments(spark, tables_dir), read_cohort_payments(spark, tables_dir))
+    return sweeps.threshold_sweep_by(stacked, ROLES, _grid(spark, tables_dir, "default"), ["source"])
+
+
 def threshold_grid_walk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The six-row report at every default-grid threshold, plus the FP and FN user lists
     of every threshold written as a table (``error_users``)."""

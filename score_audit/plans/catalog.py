@@ -30,6 +30,7 @@ BATCH_JOBS: dict[str, Job] = {
     "validation_report": batch.validation_report,
     "threshold_sweep": batch.threshold_sweep,
     "fine_grid_threshold_sweep": batch.fine_grid_threshold_sweep,
+    "threshold_sweep_per_source": batch.threshold_sweep_per_source,
     "threshold_grid_walk": batch.threshold_grid_walk,
     "error_entities_sweep": batch.error_entities_sweep,
     "approx_error_user_counts": batch.approx_error_user_counts,

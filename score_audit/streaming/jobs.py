@@ -19,6 +19,7 @@ from score_audit.functions.timeline import as_event_time, event_day
 from score_audit.operators.cleaning import dedupe_deliveries
 from score_audit.operators.curves import curve_from_buckets
 from score_audit.operators.entities import error_histories
+from score_audit.operators.joins import keep_matching
 from score_audit.operators.lookups import lookup_history_as_of
 from score_audit.operators.outcomes import KIND, classify_outcomes
 from score_audit.operators.sweeps import sweep_from_bins
@@ -254,12 +255,8 @@ def stream_error_histories(
         fn_users.write.mode("overwrite").parquet(f"{out}/fn_users/batch_id={batch_id}")
         known_fn = spark.read.parquet(f"{out}/fn_users").filter(F.col("batch_id") <= batch_id).select(user).distinct()
         touched = batch.filter(F.col(user).isNotNull()).select(user).distinct().join(known_fn, user, "left_semi")
-        history = (
-            spark.read.parquet(f"{out}/classified")
-            .filter(F.col("batch_id") <= batch_id)
-            .drop("batch_id")
-            .join(touched, user, "left_semi")
-        )
+        so_far = spark.read.parquet(f"{out}/classified").filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        history = keep_matching(so_far, touched, [user]).select(*so_far.columns)
         error_histories(history, ROLES, ("FN",)).write.mode("overwrite").parquet(f"{out}/histories/batch_id={batch_id}")
 
     query = (

@@ -109,4 +109,4 @@ class ScoredTable:
 
     def export_history_csv(self, entity_id: str, path: str) -> bool:
         """Write one user's classified history as CSV; False when the user has no rows."""
-        return export_csv(self.entity_history(entity_id), path)
+        return export_csv(self.entity_history(entity_id), path, single_file=True)

@@ -7,11 +7,15 @@ rows, the blocks are spread over tasks, and each task expands its blocks into pa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from score_audit.functions.draws import uniform, uniform_int, uniform_real
 from score_audit.operators.ordering import global_positions, sequence_within
+from score_audit.sources.tables import COHORT_SPECS_SCHEMA
 
 GENERATED_COLUMNS = (
     "spec_id", "txn_id", "user_id", "shop_id", "use_dt", "price", "discount", "pay_method", "label", "probability",
@@ -69,6 +73,24 @@ def generate_transactions(specs: DataFrame, block_rows: int = 100_000) -> DataFr
     )
 
 
+def generate_cohort(
+    spark: SparkSession,
+    num_entries: int,
+    user_id_range: tuple[int, int],
+    shop_id_range: tuple[int, int],
+    date_range: tuple[dt.datetime, dt.datetime],
+    payment_methods: Sequence[str],
+    fraud_fraction: float = 0.01,
+    stream_key: int = 0,
+) -> DataFrame:
+    """One synthetic cohort from plain arguments (ranges inclusive), without ``spec_id``."""
+    spec = spark.createDataFrame(
+        [(0, "cohort", num_entries, *user_id_range, *shop_id_range, *date_range, list(payment_methods), fraud_fraction, stream_key)],
+        COHORT_SPECS_SCHEMA,
+    )
+    return generate_transactions(spec).drop("spec_id")
+
+
 def shuffle_rows(df: DataFrame, seed: int, pos_col: str = "position") -> DataFrame:
     """Every row once, numbered 1..N in a random order fixed by the seed.
 

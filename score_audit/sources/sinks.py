@@ -25,14 +25,17 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
-def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
+def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), single_file: bool = False) -> bool:
     """Write the whole frame as CSV part files with a header; nothing for an empty frame.
 
     Fails when ``path`` already exists. With partition_by, each value gets its own
-    sub-folder (``col=value``). Returns whether anything was written.
+    sub-folder (``col=value``). single_file writes one part file through one task, for
+    small results such as one user's history. Returns whether anything was written.
     """
     if df.isEmpty():
         return False
+    if single_file:
+        df = df.coalesce(1)
     writer = df.write.mode("errorifexists").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

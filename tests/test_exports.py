@@ -79,3 +79,10 @@ def test_lookup_export_writes_one_folder_per_request(spark, data_root, scratch):
     review = batch.lookup_history_review(spark, tables_dir)
     expected = {r.request_id: r["count"] for r in review.groupBy("request_id").count().collect()}
     assert counts == expected
+
+
+def test_single_file_export(spark, scratch):
+    path = f"{scratch}/one"
+    assert export_csv(spark.createDataFrame(ROWS, SCHEMA).repartition(3), path, single_file=True)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
+    assert read_csv_export(spark, path, SCHEMA).count() == len(ROWS)

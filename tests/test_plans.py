@@ -43,3 +43,18 @@ def test_curve_window_runs_over_buckets_not_rows(spark, data_root):
     # The only single-partition exchange sits above the bucket aggregation.
     below_single = plan.split("Exchange SinglePartition")[1]
     assert "HashAggregate" in below_single.split("FileScan")[0]
+
+
+def _single_partition_inputs(plan: str) -> list[str]:
+    """For every single-partition exchange, the plan text from it to the first scan below."""
+    pieces = plan.split("Exchange SinglePartition")[1:]
+    return [p.split("Scan")[0] for p in pieces]
+
+
+@pytest.mark.parametrize("name", sorted(catalog.BATCH_JOBS))
+def test_single_partition_steps_only_see_aggregated_rows(spark, data_root, name):
+    df = catalog.BATCH_JOBS[name](spark, f"{data_root}/sf0.001")
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for below in _single_partition_inputs(plan):
+        assert any(op in below for op in ("Aggregate", "TakeOrderedAndProject", "Limit")), below

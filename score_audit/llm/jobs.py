@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from score_audit.llm import mixing, packing, pii, quality, simhash
+from score_audit.llm import mixing, packing, pii, quality, simhash, substrings, suffixes
 from score_audit.sources.storage import materialize
 
 
@@ -62,3 +62,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.tokenize(docs, tokenizer_path())
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(digests, packing.packing_groups(docs))
+
+
+def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words found elsewhere."""
+    left = substrings.remove_repeats(read_documents(spark, tables_dir))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes from earlier documents."""
+    left = suffixes.remove_repeated_strings(read_documents(spark, tables_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

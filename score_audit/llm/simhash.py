@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from score_audit.llm.components import connected_components
+from score_audit.llm.sequences import gather
 from score_audit.sources.storage import materialize
 
 SHINGLE_WORDS = 3
@@ -118,8 +119,8 @@ def near_links(codes: DataFrame, budget: int) -> DataFrame:
     dealt = dealt.repartition("block", F.shiftrightunsigned("code", 64 - width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        table = gather(batches)
+        if not table:
             return
         node, block, code = (table[c].to_numpy() for c in ("node", "block", "code"))
         code = code.view(np.uint64)

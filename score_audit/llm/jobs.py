@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from score_audit.llm import mixing, packing, pii, quality, simhash, substrings, suffixes
+from score_audit.llm import mixing, packing, pii, quality, simhash, substrings, suffixes, winnowing
 from score_audit.sources.storage import materialize
 
 
@@ -74,3 +74,24 @@ def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes from earlier documents."""
     left = suffixes.remove_repeated_strings(read_documents(spark, tables_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how far it stands an edit.
+
+    The edit replaces the last half of a text by the start of the next document.
+    """
+    pairs = winnowing.with_next(read_documents(spark, tables_dir))
+    text, other = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
+    half = F.floor(F.length(text) / 2).cast("int")
+    edited = F.concat(F.substring(text, F.lit(1), F.length(text) - half), F.substring(other, F.lit(1), half))
+    pairs = pairs.withColumn("edited", edited).withColumn("edited_prints", winnowing.fingerprint(F.col("edited")))
+    return pairs.select(
+        "doc_id",
+        F.length(text).cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        winnowing.fingerprint_text(F.col("prints")).alias("fingerprint"),
+        winnowing.fingerprint_text(F.col("edited_prints")).alias("edited_fingerprint"),
+        winnowing.likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
+        winnowing.likeness(F.col("prints"), F.col("next_prints")).alias("near_next"),
+    )

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from score_audit.llm import mixing, packing, pii, quality, simhash, substrings, suffixes, winnowing
+from score_audit.llm import language_model, mixing, packing, pii, quality, resampling, simhash, substrings, suffixes, winnowing
 from score_audit.sources.storage import materialize
 
 
@@ -95,3 +95,16 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         winnowing.likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
         winnowing.likeness(F.col("prints"), F.col("next_prints")).alias("near_next"),
     )
+
+
+def quality_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every document for a corpus like the good ones among the labelled, and
+    the sample: as large a share of all documents as is good among the labelled."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    good = labels.where("quality = 1").select("doc_id")
+    return resampling.resample(read_documents(spark, tables_dir), good, resampling.target_share(labels))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the training documents."""
+    return language_model.score_documents(read_documents(spark, tables_dir))

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from score_audit.llm.sequences import POSITION, mix
 
 MIN_BITS, MAX_BITS = 1 << 20, 1 << 31
-BLOCK_BITS = 1 << 17
+# Places in a block fit 16 bits.
+BLOCK_BITS = 1 << 16
 
 
 def anchor_values(anchors: np.ndarray) -> np.ndarray:
@@ -65,15 +66,15 @@ def count_anchors(docs: DataFrame, anchors_of: Callable[[pa.Array], Iterator[np.
         block = cell // BLOCK_BITS
         edges = np.r_[np.flatnonzero(np.r_[True, block[1:] != block[:-1]]), len(cell)]
         for a, b in zip(edges[:-1], edges[1:], strict=True):
-            own, often = (cell[a:b] % BLOCK_BITS).astype("<u4"), count[a:b] > 1
+            own, often = (cell[a:b] % BLOCK_BITS).astype("<u2"), count[a:b] > 1
             parts = [[int(block[a])], [own[~often].tobytes()], [own[often].tobytes()]]
             yield pa.RecordBatch.from_arrays([pa.array(p, k) for p, k in zip(parts, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["block", "once", "often"])
 
     def merge(table: pa.Table) -> pa.Table:
         counts = np.zeros(BLOCK_BITS, np.uint32)
         for once, often in zip(table["once"], table["often"], strict=True):
-            counts[np.frombuffer(once.as_py(), "<u4")] += 1
-            counts[np.frombuffer(often.as_py(), "<u4")] += 2
+            counts[np.frombuffer(once.as_py(), "<u2")] += 1
+            counts[np.frombuffer(often.as_py(), "<u2")] += 2
         packed = np.packbits(counts > 1, bitorder="little").tobytes()
         return pa.table({"block": table["block"][:1], "bits": pa.array([packed], pa.binary())})
 

@@ -32,7 +32,8 @@ from score_audit.llm.sketches import count_anchors, sketch_bits, text_size
 from score_audit.llm.substrings import covered, deal_documents
 
 MATCH_BYTES = 50
-ANCHOR_BYTES = 16
+# Shorter anchors repeat by chance in ordinary text; longer ones are more numerous.
+ANCHOR_BYTES = 20
 # Suffixes that enter the index together.
 BATCH_SUFFIXES = 1 << 16
 NO_ID = np.iinfo(np.int64).max

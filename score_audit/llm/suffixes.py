@@ -4,7 +4,10 @@ A byte goes if it lies in a string of ``length`` bytes that also starts in a doc
 a smaller id. Every such string has an anchor, a short run of bytes chosen by the string
 alone, and the strings sharing an anchor lie in one stretch of text around it.
 
-1. A count-min sketch over all documents tells which anchors may occur twice (see
+Copies of a whole text are found first, by its digest; the ones with larger ids are gone at
+once and take no part in what follows, so no group of copies is a hot key.
+
+1. A count-min sketch over the other documents tells which anchors may occur twice (see
    ``sketches``); only stretches around these can matter, usually a small part of the text.
 2. Stretches are dealt to tasks by anchor, so equal strings always meet. Copies of a whole
    stretch are settled at once: all but the one with the smallest id are repeats.
@@ -26,16 +29,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from score_audit.llm import sequences as seq
 from score_audit.llm.sketches import count_anchors, sketch_bits, text_size
 from score_audit.llm.substrings import covered, deal_documents
+from score_audit.operators.joins import MAX_BROADCAST_KEYS
+from score_audit.sources.storage import materialize
 
 MATCH_BYTES = 50
 # Shorter anchors repeat by chance in ordinary text; longer ones are more numerous.
 ANCHOR_BYTES = 20
 # Suffixes that enter the index together.
 BATCH_SUFFIXES = 1 << 16
+# Text per index: tasks hold the suffixes of a small share of the documents.
+PART_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -132,9 +140,22 @@ def settle(stretches: pa.ChunkedArray, ids: np.ndarray, length: int) -> np.ndarr
     return np.where(ids > least[code], whole[code], masks[code])
 
 
+def split_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents whose text a smaller id has as well, and all others."""
+    marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("_hash"))
+    digests = materialize(marked.select("doc_id", "_hash", F.md5("text").alias("_digest")), "digests")
+    least = digests.groupBy("_digest").agg(F.min("doc_id").alias("_least"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    copies = materialize(digests.join(least, "_digest").where("doc_id > _least").select("doc_id", "_hash").distinct(), "copies")
+    if copies.count() <= MAX_BROADCAST_KEYS:
+        copies = F.broadcast(copies)
+    on = ["doc_id", "_hash"]
+    return marked.join(copies, on, "left_semi").drop("_hash"), marked.join(copies, on, "left_anti").drop("_hash")
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the
     other bytes) of every document."""
+    copies, docs = split_copies(docs)
     size = text_size(docs)
     sampled = lambda texts: (part.anchors for part in byte_anchors(texts, length))
     # Bytes have several times as many anchors as words.
@@ -185,6 +206,16 @@ def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataF
         return pa.table({"doc_id": table["doc_id"], **{n: pa.array(c, pa.int64()) for n, c in zip(names, columns, strict=False)}, "kept": pa.array(columns[3], pa.binary())})
 
     sent = dealt.groupBy("batch").applyInArrow(send, "anchor bigint, batch bigint, place bigint, doc_id bigint, stretch binary")
-    replies = sent.repartition("anchor").mapInArrow(resolve, "batch bigint, place bigint, mask bigint")
+    replies = sent.repartition(size // PART_BYTES + 1, "anchor").mapInArrow(resolve, "batch bigint, place bigint, mask bigint")
     out = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    return dealt.groupBy("batch").cogroup(replies.groupBy("batch")).applyInArrow(remove, out)
+    left = dealt.groupBy("batch").cogroup(replies.groupBy("batch")).applyInArrow(remove, out)
+    n, whole = F.octet_length("text").cast("long"), F.octet_length("text") >= length
+    return left.unionByName(
+        copies.select(
+            "doc_id",
+            n.alias("n_bytes"),
+            F.when(whole, n).otherwise(0).alias("n_removed"),
+            whole.cast("long").alias("n_spans"),
+            F.when(whole, F.lit("")).otherwise(F.col("text")).cast("binary").alias("kept"),
+        )
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from score_audit.functions.outcomes import OUTCOMES
 
 # Accepted payment-time text: date, a space or 'T', time, and up to six fraction digits.
-PAYMENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+PAYMENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def parse_payment_time(text: Column) -> Column:
@@ -31,7 +31,7 @@ def to_payment_time(col: Column, data_type: str) -> Column:
 
 def normalize_method(text: Column) -> Column:
     """Payment method without surrounding spaces and tabs, in lower case."""
-    return F.lower(F.regexp_replace(text, r"^[ \t]+|[ \t]+$", ""))
+    return F.lower(F.btrim(text, F.lit(" \t")))
 
 
 def requested_kinds(outcome_text: Column) -> Column:

@@ -18,17 +18,3 @@ def micros_since_epoch(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
-
-
-def as_event_time(ts: Column) -> Column:
-    """The wall-clock time as an instant read in UTC, for watermarks and event-time windows.
-
-    Streaming watermarks need a time-zone-aware timestamp; reading the wall clock as UTC
-    keeps day windows aligned to the wall-clock date whatever the session time zone.
-    """
-    return F.timestamp_micros(micros_since_epoch(ts))
-
-
-def event_day(instant: Column) -> Column:
-    """Calendar date of an instant made by ``as_event_time``."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(_MICROS_PER_DAY)).cast("int"))

@@ -24,26 +24,19 @@ def validation_reason(label: Column, score: Column) -> Column:
 
 
 def validation_report(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Rows per reason, all six reasons always present, with NULL user, time and amount
-    counts among each reason's rows. One aggregation, no shuffle of rows."""
+    """Rows per reason, all six reasons always present. NULL users, times and amounts are
+    counted apart from the reasons, over the whole table, and repeated on every row. One
+    aggregation, no shuffle of rows."""
     reason = validation_reason(F.col(roles.label), F.col(roles.score))
-    aggs = []
-    for r in REASONS:
-        hit = reason == r
-        aggs += [
-            F.count_if(hit).cast("long").alias(f"{r}__n"),
-            F.count_if(hit & F.col(roles.entity).isNull()).cast("long").alias(f"{r}__u"),
-            F.count_if(hit & F.col(roles.time).isNull()).cast("long").alias(f"{r}__t"),
-            F.count_if(hit & F.col(roles.amount).isNull()).cast("long").alias(f"{r}__p"),
-        ]
+    aggs = [F.count_if(reason == r).cast("long").alias(f"{r}__n") for r in REASONS]
+    missing = {"null_user": roles.entity, "null_time": roles.time, "null_price": roles.amount}
+    aggs += [F.count_if(F.col(c).isNull()).cast("long").alias(name) for name, c in missing.items()]
     totals = df.agg(*aggs)
     rows = [
         F.struct(
             F.lit(r).alias("reason"),
             F.col(f"{r}__n").alias("n"),
-            F.col(f"{r}__u").alias("null_user"),
-            F.col(f"{r}__t").alias("null_time"),
-            F.col(f"{r}__p").alias("null_price"),
+            *missing,
         )
         for r in REASONS
     ]

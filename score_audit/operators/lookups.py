@@ -27,7 +27,7 @@ DEFAULT_THRESHOLD = 0.5
 def parse_requests(lookups: DataFrame, default_threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """request_id, user_id, the threshold to use, and the parsed outcome request."""
     t = F.col("threshold")
-    threshold = F.when(t.isNull() | F.isnan(t), F.lit(default_threshold)).otherwise(t)
+    threshold = F.coalesce(t, F.lit(default_threshold))
     return lookups.select(
         "request_id",
         F.col("user_id").alias("_sa_req_user"),
@@ -156,7 +156,7 @@ def lookup_history_as_of(
         "request_id",
         F.col("user_id").alias("_sa_req_user"),
         F.col(known_at).alias("_sa_known_at"),
-        F.when(t.isNull() | F.isnan(t), F.lit(DEFAULT_THRESHOLD)).otherwise(t).alias("_sa_t"),
+        F.coalesce(t, F.lit(DEFAULT_THRESHOLD)).alias("_sa_t"),
         requested_kinds(F.col("outcome")).alias("_sa_ask"),
     )
     joined = payments.join(requests, payments[roles.entity] == requests["_sa_req_user"]).filter(

@@ -9,36 +9,24 @@ from pyspark.sql import functions as F
 
 from score_audit.functions.outcomes import OUTCOMES, count_kind
 from score_audit.functions.ratios import four_decimal_text, with_recall_precision
-from score_audit.operators.outcomes import KIND, PREDICTED
-
-# (label, predicted label) of each outcome.
-_CELLS = {"TP": (1, 1), "FP": (0, 1), "TN": (0, 0), "FN": (1, 0)}
+from score_audit.operators.outcomes import KIND
 
 COUNT_COLUMNS = ("tp", "fp", "tn", "fn")
 
 
-def _count_aggs(columns: Sequence[str], label_col: str, with_rows: bool) -> list:
+def _count_aggs(with_rows: bool) -> list:
     aggs = [F.count(F.lit(1)).cast("long").alias("n_rows")] if with_rows else []
-    if label_col in columns and PREDICTED in columns:
-        # Counting from the integer label and prediction lets the outcome text go unbuilt.
-        label, predicted = F.col(label_col), F.col(PREDICTED)
-        return aggs + [
-            F.count_if((label == lab) & (predicted == pred)).cast("long").alias(k.lower())
-            for k, (lab, pred) in _CELLS.items()
-        ]
     return aggs + [count_kind(F.col(KIND), k).alias(k.lower()) for k in OUTCOMES]
 
 
-def outcome_totals(
-    classified: DataFrame, by: Sequence[str] = (), with_rows: bool = False, label_col: str = "label"
-) -> DataFrame:
+def outcome_totals(classified: DataFrame, by: Sequence[str] = (), with_rows: bool = False) -> DataFrame:
     """tp, fp, tn, fn (and optionally n_rows) per group of ``by``, or one row overall.
 
     One aggregation with partial aggregation on every partition, so a group holding a
     large share of the rows is combined map-side before anything is shuffled. Overall
     totals of an empty table are one row of zeros.
     """
-    aggs = _count_aggs(classified.columns, label_col, with_rows)
+    aggs = _count_aggs(with_rows)
     if by:
         return classified.groupBy(*by).agg(*aggs)
     return classified.agg(*aggs)

@@ -142,9 +142,10 @@ def approx_error_user_counts(df: DataFrame, roles: Roles, thresholds: Sequence[f
     ts = _thresholds(thresholds)
     g = len(ts)
     label, score = F.col(roles.label), F.col(roles.score)
+    # Sketches leave out empty strings, so every id gets a character in front.
     sketches = (
         df.filter(scorable(label, score) & F.col(roles.entity).isNotNull())
-        .select(threshold_bin(score, ts).alias(_BIN), label.alias("_sa_label"), F.col(roles.entity).cast("string").alias("_sa_user"))
+        .select(threshold_bin(score, ts).alias(_BIN), label.alias("_sa_label"), F.concat(F.lit("u"), F.col(roles.entity).cast("string")).alias("_sa_user"))
         .groupBy(_BIN, "_sa_label")
         .agg(F.hll_sketch_agg("_sa_user", lg_config_k).alias("_sa_sketch"))
     )

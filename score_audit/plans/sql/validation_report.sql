@@ -1,4 +1,4 @@
--- Rows per first failing check, all six reasons present, with NULL user/time/price counts.
+-- Rows per first failing check, all six reasons present, with NULL user/time/price counts of the table.
 WITH r AS (
   SELECT user_id, use_dt, price,
          CASE WHEN label IS NULL THEN 'label_null'
@@ -12,8 +12,8 @@ reasons AS (SELECT * FROM (VALUES ('label_null'), ('label_invalid'), ('score_nul
                                   ('score_out_of_range'), ('valid')) AS t(reason))
 SELECT reasons.reason,
        count(r.reason) AS n,
-       count(r.reason) FILTER (WHERE r.user_id IS NULL) AS null_user,
-       count(r.reason) FILTER (WHERE r.use_dt IS NULL) AS null_time,
-       count(r.reason) FILTER (WHERE r.price IS NULL) AS null_price
+       (SELECT count(*) FROM payments WHERE user_id IS NULL) AS null_user,
+       (SELECT count(*) FROM payments WHERE use_dt IS NULL) AS null_time,
+       (SELECT count(*) FROM payments WHERE price IS NULL) AS null_price
 FROM reasons LEFT JOIN r ON r.reason = reasons.reason
 GROUP BY reasons.reason

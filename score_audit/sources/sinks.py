@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options used for writing and reading exports. RFC 4180 quoting (a quote inside a
 # field is doubled), no trimming of spaces or tabs, microsecond timestamps, and \N for
-# NULL so that an empty string and a missing value stay different.
+# NULL so that an empty string and a missing value stay different. A text that could be
+# taken for it, backslashes and an N, is written with one more backslash.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -25,6 +27,18 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.withColumns({c: change(F.col(f"`{c}`")) for c, kind in df.dtypes if kind == "string"})
+
+
+def _shield(text: Column) -> Column:
+    return F.when(text.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unshield(text: Column) -> Column:
+    return F.when(text.rlike(r"^\\{2,}N\z"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), single_file: bool = False) -> bool:
     """Write the whole frame as CSV part files with a header; nothing for an empty frame.
 
@@ -36,7 +50,7 @@ def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), singl
         return False
     if single_file:
         df = df.coalesce(1)
-    writer = df.write.mode("errorifexists").options(**CSV_OPTIONS)
+    writer = _texts(df, _shield).write.mode("errorifexists").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -45,7 +59,7 @@ def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), singl
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with the schema it was written with."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return _texts(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path), _unshield)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -7,7 +7,6 @@ can reach. Each call gets a fresh sub-folder, so concurrent jobs never collide.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    A cluster must name a shared folder in ``spark.checkpoint.dir``; without one the job
-    fails. A local session (one machine, so nothing needs sharing) that names none gets
-    a fresh scratch folder for the rest of the session.
+    A cluster should name a shared folder in ``spark.checkpoint.dir``. Without one, files
+    go under the session's warehouse folder, which all executors share as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_intermediate").rstrip("/")
 
 
 def job_folder(spark: SparkSession, name: str) -> str:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from score_audit.functions.buckets import score_bucket, threshold_bin
 from score_audit.functions.outcomes import ERROR_KINDS, OUTCOMES, count_kind, scorable, valid_label
-from score_audit.functions.timeline import as_event_time, event_day
 from score_audit.operators.cleaning import dedupe_deliveries
 from score_audit.operators.curves import curve_from_buckets
 from score_audit.operators.entities import error_histories
@@ -37,8 +36,6 @@ from score_audit.streaming.sources import read_payment_stream, read_table_stream
 
 ROLES = DEFAULT_ROLES
 DEFAULT_THRESHOLD = 0.5
-# How late a payment may arrive after it happened and still count on its own day.
-LATE_ARRIVAL = "21 days"
 # How long after a payment's first delivery a redelivery of it is still recognised.
 REDELIVERY_WINDOW = "3 days"
 
@@ -137,18 +134,15 @@ def stream_daily_outcome_counts(
 ) -> DataFrame:
     """Outcome counts per payment day at 0.5; late rows count on the day they happened.
 
-    Days are event-time windows with a watermark, so a day's state is dropped once no
-    row can still arrive for it; rows without a payment time are not counted.
+    State is one row per day, so it is kept for good and no row is ever too late, whatever
+    times other rows carry; rows without a payment time are not counted.
     """
     out = _folder(spark, out_dir, "stream_daily_outcome_counts")
     classified = classify_outcomes(_payments(spark, tables_dir, max_files_per_trigger), ROLES, DEFAULT_THRESHOLD)
     daily = (
         classified.filter(F.col(ROLES.time).isNotNull())
-        .withColumn("_sa_event", as_event_time(F.col(ROLES.time)))
-        .withWatermark("_sa_event", LATE_ARRIVAL)
-        .groupBy(F.window("_sa_event", "1 day").alias("_sa_day"))
+        .groupBy(F.to_date(ROLES.time).alias("day"))
         .agg(F.count(F.lit(1)).cast("long").alias("n_rows"), *[count_kind(F.col(KIND), k).alias(k.lower()) for k in OUTCOMES])
-        .select(event_day(F.col("_sa_day.start")).alias("day"), "n_rows", "tp", "fp", "tn", "fn")
     )
     run_until_caught_up(append_versions(daily, f"{out}/daily", f"{out}/checkpoint"))
     return latest_versions(spark, f"{out}/daily", ["day"], ["day", "n_rows", "tp", "fp", "tn", "fn"])

@@ -12,10 +12,10 @@ from score_audit.sources.generator import generate_cohort, generate_transactions
 from score_audit.sources.tables import COHORT_SPECS_SCHEMA, read_payments
 from tests.compare import normalized
 
-# Cohort parameters made up for the tests; the last one has a single user and shop.
+# Cohorts for the cases to test: no fraud, all fraud, a fraction that truncates, one user and shop.
 SPECS = [
-    (1, "normal", 1000, 1000, 1011, 1, 10, dt.datetime(2023, 1, 1), dt.datetime(2023, 7, 1), ["credit_cart", "cash"], 0.0, 11),
-    (2, "fraud", 100, 1000, 1011, 1, 10, dt.datetime(2023, 7, 2), dt.datetime(2023, 7, 6), ["credit_cart", "cash"], 1.0, 12),
+    (1, "honest", 640, 200, 231, 3, 6, dt.datetime(2022, 3, 1), dt.datetime(2022, 4, 1), ["voucher", "transfer"], 0.0, 11),
+    (2, "theft", 75, 220, 240, 3, 6, dt.datetime(2022, 4, 3), dt.datetime(2022, 4, 5), ["voucher"], 1.0, 12),
     (3, "mixed", 100, 50, 60, 1, 3, dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 2), ["card"], 0.29, 13),
     (4, "single", 7, 5, 5, 9, 9, dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 1, 0, 0, 1), ["cash"], 0.5, 14),
 ]
@@ -90,9 +90,8 @@ def test_generator_schema(spark):
 
 
 def test_one_cohort_from_plain_arguments(spark):
-    # Made-up demo cohort: 100 fraud payments of twelve users over five days.
     fraud = generate_cohort(
-        spark, 100, (1000, 1011), (1, 10), (dt.datetime(2023, 7, 2), dt.datetime(2023, 7, 6)), ["credit_cart", "cash"], 1.0, 5
+        spark, 60, (7, 19), (2, 4), (dt.datetime(2022, 5, 1), dt.datetime(2022, 5, 3)), ["voucher"], 1.0, 5
     ).collect()
-    assert len(fraud) == 100 and all(r.label == 1 and 0.4 <= r.probability <= 1.0 for r in fraud)
+    assert len(fraud) == 60 and all(r.label == 1 and 0.4 <= r.probability <= 1.0 for r in fraud)
     assert "spec_id" not in fraud[0].asDict()

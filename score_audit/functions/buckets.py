@@ -31,15 +31,28 @@ def sorted_thresholds(thresholds: Sequence[float]) -> list[float]:
     return sorted(set(values))
 
 
+# Longer grids are searched in an array instead of a tree of generated code.
+MAX_TREE_THRESHOLDS = 500
+
+
+def threshold_array(thresholds: Sequence[float]) -> Column:
+    """The thresholds as one constant, however many there are."""
+    return F.split(F.lit(",".join(map(repr, thresholds))), ",").cast("array<double>")
+
+
 def threshold_bin(score: Column, thresholds: Sequence[float]) -> Column:
     """How many of the sorted thresholds the score reaches (``score >= t``).
 
     A row is predicted positive at the k-th threshold exactly when its bin is at least k,
-    so one pass of bins serves every threshold. Built as a balanced CASE tree, so a row
-    makes about log2(len(thresholds)) comparisons inside generated code. Apply it only to
-    comparable scores (not NULL, not NaN).
+    so one pass of bins serves every threshold. A row makes about log2(len(thresholds))
+    comparisons: in a balanced CASE tree inside generated code, or for a long grid in steps
+    of halving length through an array. Apply it only to comparable scores (not NULL, not NaN).
     """
     ts = sorted_thresholds(thresholds)
+    if len(ts) > MAX_TREE_THRESHOLDS:
+        known = threshold_array(ts)
+        steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(ts).bit_length()))])
+        return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= score, at + step).otherwise(at))
 
     def build(lo: int, hi: int) -> Column:
         # Thresholds ts[lo:hi] are undecided; every one before lo is reached.
@@ -52,6 +65,5 @@ def threshold_bin(score: Column, thresholds: Sequence[float]) -> Column:
 
 
 def threshold_at(k: Column, thresholds: Sequence[float]) -> Column:
-    """The k-th (1-based) sorted threshold."""
-    ts = sorted_thresholds(thresholds)
-    return F.element_at(F.array(*[F.lit(t) for t in ts]), k.cast("int"))
+    """The k-th (1-based) sorted threshold; NULL outside the grid."""
+    return F.get(threshold_array(sorted_thresholds(thresholds)), k.cast("int") - 1)

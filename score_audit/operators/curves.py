@@ -73,6 +73,28 @@ def curve_from_buckets(buckets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def pr_auc_by_month(df: DataFrame, roles: Roles = DEFAULT_ROLES, decimal_places: int = 3) -> DataFrame:
+    """Area under the tie-aware curve for all rows (period ``all``) and for each month.
+
+    The area adds each bucket's precision times its gain in recall, without interpolation;
+    it is NULL without positives. Rows are combined to (month, bucket) in one scan, and both
+    kinds of period are summed from those. Rows without a time count only in ``all``.
+    """
+    months = bucket_counts(df.withColumn("_sa_month", F.date_format(roles.time, "yyyy-MM")), roles, decimal_places, ["_sa_month"])
+    periods = F.filter(F.array(F.lit("all"), F.col("_sa_month")), lambda p: p.isNotNull())
+    buckets = months.withColumn("period", F.explode(periods)).groupBy("period", "score_bucket").agg(
+        F.sum("n").alias("n"), F.sum("_sa_pos").alias("_sa_pos"), F.sum("_sa_neg").alias("_sa_neg")
+    )
+    down = Window.partitionBy("period").orderBy(F.col("score_bucket").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    precision = F.sum("_sa_pos").over(down) / F.sum("n").over(down)
+    areas = buckets.withColumn("_sa_area", precision * F.col("_sa_pos")).groupBy("period").agg(
+        F.sum("n").alias("n"), F.sum("_sa_pos").alias("n_fraud"), F.sum("_sa_area").alias("_sa_area")
+    )
+    known = df.sparkSession.range(1).select(F.lit("all").alias("period"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("n_fraud"), F.lit(0.0).alias("_sa_area"))
+    summed = areas.unionByName(known).groupBy("period").agg(F.sum("n").alias("n"), F.sum("n_fraud").alias("n_fraud"), F.sum("_sa_area").alias("_sa_area"))
+    return summed.select("period", "n", "n_fraud", ratio_or_null(F.col("_sa_area"), F.col("n_fraud")).alias("pr_auc"))
+
+
 def pr_curve_points(
     df: DataFrame, roles: Roles = DEFAULT_ROLES, decimal_places: int = 3, row_id: str = "txn_id"
 ) -> DataFrame:

@@ -70,7 +70,7 @@ def error_histories(
     users = rows.filter(F.col(KIND).isin(*kinds)).select(roles.entity)
     wanted = keep_matching(rows, users, [roles.entity]).select(*rows.columns)
     return sequence_within(
-        wanted, [roles.entity], roles.history_order(orderable_columns(rows)), seq_col=seq_col, name="error_histories"
+        wanted, [roles.entity], roles.history_order(orderable_columns(rows)), seq_col=seq_col, keys_present=True, name="error_histories"
     )
 
 
@@ -141,6 +141,7 @@ def history_segments(df: DataFrame, roles: Roles = DEFAULT_ROLES, qualify_kinds:
         [roles.entity],
         roles.history_order([roles.amount, roles.label]),
         next_cols=[roles.time, roles.amount],
+        keys_present=True,
         name="history_segments",
     )
     start, end = F.col(roles.time), F.col(f"next_{roles.time}")
@@ -159,6 +160,26 @@ def history_segments(df: DataFrame, roles: Roles = DEFAULT_ROLES, qualify_kinds:
     )
 
 
+def shop_error_extents(classified: DataFrame, shop: str, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """Per shop and user with an error there: error counts and the time span of the errors,
+    beside the shop's numbers of such users and of users with a missed fraud.
+
+    Rows are combined to (shop, user) first; the shops' totals come from those and are
+    joined back, so that a large shop's users are never gathered in one task.
+    """
+    errors = classified.filter(F.col(KIND).isin(*ERROR_KINDS) & F.col(roles.entity).isNotNull())
+    users = errors.groupBy(shop, roles.entity).agg(
+        count_kind(F.col(KIND), "FP").alias("fp"),
+        count_kind(F.col(KIND), "FN").alias("fn"),
+        F.min(roles.time).alias("first_error_ts"),
+        F.max(roles.time).alias("last_error_ts"),
+    )
+    totals = users.groupBy(F.col(shop).alias("_sa_shop")).agg(
+        F.count(F.lit(1)).alias("shop_error_users"), F.count_if(F.col("fn") > 0).alias("shop_missed_users")
+    )
+    return users.join(totals, F.col(shop).eqNullSafe(F.col("_sa_shop"))).drop("_sa_shop")
+
+
 def top_error_users(classified: DataFrame, roles: Roles = DEFAULT_ROLES, n: int = 20) -> DataFrame:
     """The n users with the most false positives plus false negatives, ties by id text.
 

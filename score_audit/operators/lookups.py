@@ -20,6 +20,7 @@ from score_audit.operators.joins import keep_matching
 from score_audit.operators.ordering import sequence_within
 from score_audit.operators.outcomes import KIND, classify_outcomes, highlight_errors
 from score_audit.roles import DEFAULT_ROLES, Roles, orderable_columns
+from score_audit.sources.storage import materialize
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -74,28 +75,42 @@ def _qualifies(known: Column) -> Column:
     return F.when(ask["mode"] == "all", known).when(ask["mode"] == "list", known & listed).otherwise(F.lit(False))
 
 
-def resolve_requests(lookups: DataFrame, payments: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Every request with the user's stats, ``known`` (the user has payments) and ``qualifies``."""
-    requests = parse_requests(lookups)
-    stats = user_score_stats(requested_rows(payments, requests, roles), roles)
+def resolve_requests(requests: DataFrame, rows: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """Every parsed request with its user's stats, ``known`` (the user has payments) and
+    ``qualifies``; ``rows`` holds the requested users' payments."""
+    stats = user_score_stats(rows, roles)
     joined = requests.join(stats, requests["_sa_req_user"] == stats[roles.entity], "left")
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
     return joined.withColumn("n_rows", n_rows).withColumn("known", n_rows > 0).withColumn("qualifies", _qualifies(n_rows > 0))
 
 
+def _resolved(lookups: DataFrame, payments: DataFrame, roles: Roles) -> DataFrame:
+    requests = parse_requests(lookups)
+    return resolve_requests(requests, requested_rows(payments, requests, roles), roles)
+
+
+def qualifying_histories(lookups: DataFrame, payments: DataFrame, roles: Roles) -> tuple[DataFrame, DataFrame]:
+    """Qualifying requests, and the payments of their users, each user once.
+
+    Payments are searched for requested users once; the few found are written, and both
+    the decision and the histories read them from there.
+    """
+    requests = parse_requests(lookups)
+    rows = materialize(requested_rows(payments, requests, roles), "requested_rows")
+    qualifying = resolve_requests(requests, rows, roles).filter("qualifies").select("request_id", "_sa_req_user", "_sa_t")
+    qualifying = materialize(qualifying, "qualifying_requests")
+    return qualifying, requested_rows(rows, qualifying, roles)
+
+
 def lookup_resolution(lookups: DataFrame, payments: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """One row per request: does the typed id name a known user, its payment count, and
     whether the request qualifies for review."""
-    return resolve_requests(lookups, payments, roles).select("request_id", "known", "n_rows", "qualifies")
-
-
-def _qualifying(lookups: DataFrame, payments: DataFrame, roles: Roles) -> DataFrame:
-    return resolve_requests(lookups, payments, roles).filter("qualifies")
+    return _resolved(lookups, payments, roles).select("request_id", "known", "n_rows", "qualifies")
 
 
 def lookup_history_extents(lookups: DataFrame, payments: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Chart frame of each qualifying request's user: row count, time and price range."""
-    return _qualifying(lookups, payments, roles).select(
+    return _resolved(lookups, payments, roles).filter("qualifies").select(
         "request_id", "n_rows", "first_ts", "last_ts", F.col("min_price").cast("double"), F.col("max_price").cast("double")
     )
 
@@ -104,13 +119,10 @@ def lookup_history_review(lookups: DataFrame, payments: DataFrame, roles: Roles
     """Each qualifying request's whole classified history of its user, at the request's
     threshold, numbered by time, with red/blue error highlights.
 
-    Histories are numbered once per requested user, then matched to that user's requests.
+    Histories are numbered once per user of a qualifying request, then matched to that user's requests.
     """
-    qualifying = _qualifying(lookups, payments, roles).select(
-        "request_id", F.col("_sa_req_user"), "_sa_t"
-    )
-    rows = requested_rows(payments, parse_requests(lookups), roles)
-    numbered = sequence_within(rows, [roles.entity], roles.history_order(orderable_columns(rows)), name="lookup_history")
+    qualifying, rows = qualifying_histories(lookups, payments, roles)
+    numbered = sequence_within(rows, [roles.entity], roles.history_order(orderable_columns(rows)), keys_present=True, name="lookup_history")
     matched = numbered.join(qualifying, numbered[roles.entity] == qualifying["_sa_req_user"])
     classified = highlight_errors(classify_outcomes(matched, roles, F.col("_sa_t")))
     return classified.select(
@@ -130,8 +142,7 @@ def lookup_history_review(lookups: DataFrame, payments: DataFrame, roles: Roles
 
 def lookup_history_segments(lookups: DataFrame, payments: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """History-chart segments of each qualifying request's user."""
-    qualifying = _qualifying(lookups, payments, roles).select("request_id", F.col("_sa_req_user"))
-    rows = requested_rows(payments, parse_requests(lookups), roles)
+    qualifying, rows = qualifying_histories(lookups, payments, roles)
     segments = history_segments(rows, roles)
     matched = segments.join(qualifying, segments[roles.entity] == qualifying["_sa_req_user"])
     return matched.select("request_id", "seq", "start_ts", "end_ts", "start_price", "end_price", "segment_class")
@@ -159,7 +170,8 @@ def lookup_history_as_of(
         F.coalesce(t, F.lit(DEFAULT_THRESHOLD)).alias("_sa_t"),
         requested_kinds(F.col("outcome")).alias("_sa_ask"),
     )
-    joined = payments.join(requests, payments[roles.entity] == requests["_sa_req_user"]).filter(
+    rows = requested_rows(payments, requests, roles)
+    joined = rows.join(requests, rows[roles.entity] == requests["_sa_req_user"]).filter(
         F.col(arrival) <= F.col("_sa_known_at")
     )
     classified = highlight_errors(classify_outcomes(joined, roles, F.col("_sa_t")))

@@ -32,14 +32,16 @@ def _positioned(df: DataFrame, sort: Sequence[Column], name: str) -> DataFrame:
     return materialize(ordered, name)
 
 
-def _join_chunks(rows: DataFrame, chunks: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
+def _join_chunks(rows: DataFrame, chunks: DataFrame, keys: Sequence[str], small: bool, present: bool) -> DataFrame:
     renamed = chunks
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_sa_r_{k}")
     if small:
         # One row per partition of the sorted data: bounded by the partition count.
         renamed = F.broadcast(renamed)
-    cond = [rows[k].eqNullSafe(renamed[f"_sa_r_{k}"]) for k in keys]
+    # Plain equality keeps the rows' partitioning usable for the windows that follow.
+    same = (lambda a, b: a == b) if present else (lambda a, b: a.eqNullSafe(b))
+    cond = [same(rows[k], renamed[f"_sa_r_{k}"]) for k in keys]
     return rows.join(renamed, cond, "inner").drop(*[f"_sa_r_{k}" for k in keys])
 
 
@@ -51,6 +53,7 @@ def sequence_within(
     running: Mapping[str, Column] | None = None,
     group_totals: Mapping[str, Column] | None = None,
     next_cols: Sequence[str] = (),
+    keys_present: bool = False,
     name: str = "sequence",
 ) -> DataFrame:
     """Number rows 1, 2, ... within each group of ``keys`` in ``order``.
@@ -61,6 +64,7 @@ def sequence_within(
         every row (for example, whether the user has any false negative).
     next_cols: for each column c, adds ``next_c`` from the following row of the group,
         NULL on the last row.
+    keys_present: no key is NULL, which saves a shuffle; rows with a NULL key would be lost.
 
     With no keys the whole table is one group and ``seq_col`` is the global position.
     """
@@ -92,7 +96,7 @@ def sequence_within(
         ]
     chunks = chunks.select(*cols)
 
-    out = _join_chunks(ranked, chunks, [*keys, _PART], small=not keys)
+    out = _join_chunks(ranked, chunks, [*keys, _PART], small=not keys, present=keys_present)
     out = out.withColumn(seq_col, (F.col("_sa_offset") + F.col(_POS) - F.col("_sa_first") + 1).cast("long"))
     helpers = [_PART, _POS, "_sa_first", "_sa_offset"]
     if running or next_cols:

@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from score_audit.functions.buckets import sorted_thresholds, threshold_at, threshold_bin
 from score_audit.functions.outcomes import scorable
 from score_audit.functions.ratios import with_recall_precision
+from score_audit.operators.joins import MAX_BROADCAST_KEYS
 from score_audit.operators.metrics import report_rows
-from score_audit.roles import Roles
+from score_audit.operators.ordering import sequence_within
+from score_audit.operators.outcomes import KIND, classify_outcomes
+from score_audit.roles import Roles, orderable_columns
+from score_audit.sources.storage import materialize
 
 _BIN = "_sa_bin"
 _K = "_sa_k"
@@ -46,24 +50,29 @@ def bin_counts(df: DataFrame, roles: Roles, thresholds: Sequence[float]) -> Data
     )
 
 
+def _counts_from_bins(bins: DataFrame, ts: list[float], by: Sequence[str] = ()) -> DataFrame:
+    """tp, fp, tn and fn at every threshold: running totals over the bins of each group.
+
+    At most one row per group and bin is accumulated, so the work follows the result.
+    """
+    groups = bins.select(*by).distinct() if by else bins.sparkSession.range(1)
+    grid = groups.select(*by, F.explode(F.sequence(F.lit(0), F.lit(len(ts)))).alias(_K))
+    counted = bins.select(*[F.col(c).alias(f"_sa_by_{i}") for i, c in enumerate(by)], _BIN, "pos", "neg")
+    same = [F.col(_K) == F.col(_BIN), *[F.col(c).eqNullSafe(F.col(f"_sa_by_{i}")) for i, c in enumerate(by)]]
+    every = grid.join(counted, same, "left")
+    group = Window.partitionBy(*by)
+    below = group.orderBy(_K).rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda c, w: F.coalesce(F.sum(c).over(w), F.lit(0)).cast("long")
+    sums = every.select(*by, _K, total("neg", below).alias("tn"), total("pos", below).alias("fn"), total("pos", group).alias("_sa_p"), total("neg", group).alias("_sa_n"))
+    return sums.filter(F.col(_K) > 0).select(
+        *by, threshold_at(F.col(_K), ts).alias("threshold"), (F.col("_sa_p") - F.col("fn")).alias("tp"), (F.col("_sa_n") - F.col("tn")).alias("fp"), "tn", "fn"
+    )
+
+
 def sweep_from_bins(bins: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Turn per-bin positives and negatives into tp, fp, tn, fn, recall and precision per
     threshold. Every threshold appears, with zeros when there are no rows."""
-    ts = _thresholds(thresholds)
-    k = F.col(_K)
-    positive = F.col(_BIN) >= k
-    expanded = bins.select(_BIN, "pos", "neg", F.explode(F.sequence(F.lit(1), F.lit(len(ts)))).alias(_K))
-    per_k = expanded.groupBy(_K).agg(
-        F.sum(F.when(positive, F.col("pos")).otherwise(0)).alias("tp"),
-        F.sum(F.when(positive, F.col("neg")).otherwise(0)).alias("fp"),
-        F.sum(F.when(~positive, F.col("neg")).otherwise(0)).alias("tn"),
-        F.sum(F.when(~positive, F.col("pos")).otherwise(0)).alias("fn"),
-    )
-    grid = _grid(bins.sparkSession, ts)
-    counts = grid.join(per_k, _K, "left").select(
-        "threshold", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("tp", "fp", "tn", "fn")]
-    )
-    return with_recall_precision(counts)
+    return with_recall_precision(_counts_from_bins(bins, _thresholds(thresholds)))
 
 
 def threshold_sweep(df: DataFrame, roles: Roles, thresholds: Sequence[float]) -> DataFrame:
@@ -81,17 +90,7 @@ def threshold_sweep_by(df: DataFrame, roles: Roles, thresholds: Sequence[float],
         .groupBy(*by, threshold_bin(score, ts).alias(_BIN))
         .agg(F.count_if(label == 1).alias("pos"), F.count_if(label == 0).alias("neg"))
     )
-    k = F.col(_K)
-    positive = F.col(_BIN) >= k
-    expanded = bins.select(*by, _BIN, "pos", "neg", F.explode(F.sequence(F.lit(1), F.lit(len(ts)))).alias(_K))
-    per_k = expanded.groupBy(*by, _K).agg(
-        F.sum(F.when(positive, F.col("pos")).otherwise(0)).cast("long").alias("tp"),
-        F.sum(F.when(positive, F.col("neg")).otherwise(0)).cast("long").alias("fp"),
-        F.sum(F.when(~positive, F.col("neg")).otherwise(0)).cast("long").alias("tn"),
-        F.sum(F.when(~positive, F.col("pos")).otherwise(0)).cast("long").alias("fn"),
-    )
-    counts = per_k.select(*by, threshold_at(k, ts).alias("threshold"), "tp", "fp", "tn", "fn")
-    return with_recall_precision(counts)
+    return with_recall_precision(_counts_from_bins(bins, ts, by))
 
 
 def sweep_report(df: DataFrame, roles: Roles, thresholds: Sequence[float]) -> DataFrame:
@@ -149,28 +148,39 @@ def approx_error_user_counts(df: DataFrame, roles: Roles, thresholds: Sequence[f
         .groupBy(_BIN, "_sa_label")
         .agg(F.hll_sketch_agg("_sa_user", lg_config_k).alias("_sa_sketch"))
     )
-    b = F.col(_BIN)
-    none = F.array().cast("array<int>")
-    # Label-0 rows are false positives at thresholds 1..bin; label-1 rows are false
-    # negatives at thresholds bin+1..g.
-    ks = (
-        F.when((F.col("_sa_label") == 0) & (b >= 1), F.sequence(F.lit(1), b))
-        .when((F.col("_sa_label") == 1) & (b < g), F.sequence(b + 1, F.lit(g)))
-        .otherwise(none)
-    )
-    merged = (
-        sketches.select("_sa_label", "_sa_sketch", F.explode(ks).alias(_K))
-        .groupBy(_K)
-        .agg(
-            F.hll_union_agg(F.when(F.col("_sa_label") == 0, F.col("_sa_sketch"))).alias("_sa_fp"),
-            F.hll_union_agg(F.when(F.col("_sa_label") == 1, F.col("_sa_sketch"))).alias("_sa_fn"),
-        )
-    )
-    grid = _grid(df.sparkSession, ts)
-    return grid.join(merged, _K, "left").select(
-        "threshold", _estimate("_sa_fp").alias("fp_users"), _estimate("_sa_fn").alias("fn_users")
-    )
+    # Label-0 rows are false positives at thresholds 1..bin, label-1 rows false negatives at
+    # thresholds bin+1..g, so sketches are merged from the highest bin down, or the lowest up.
+    every = df.sparkSession.range(g + 1).select(F.col("id").cast("int").alias(_K))
+
+    def merged(label: int, k: Column, order: Column, name: str) -> DataFrame:
+        own = sketches.filter(F.col("_sa_label") == label).select(_BIN, "_sa_sketch")
+        so_far = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        union = F.hll_union_agg("_sa_sketch").over(so_far)
+        return every.join(own, F.col(_K) == F.col(_BIN), "left").select(k.alias(_K), _estimate(union).alias(name))
+
+    fp = merged(0, F.col(_K), F.col(_K).desc(), "fp_users")
+    fn = merged(1, F.col(_K) + 1, F.col(_K).asc(), "fn_users")
+    return _grid(df.sparkSession, ts).join(fp, _K).join(fn, _K).select("threshold", "fp_users", "fn_users")
 
 
-def _estimate(sketch_col: str):
-    return F.coalesce(F.hll_sketch_estimate(F.col(sketch_col)).cast("double"), F.lit(0.0))
+def _estimate(sketch: Column) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(sketch).cast("double"), F.lit(0.0))
+
+
+def error_histories_at_thresholds(df: DataFrame, roles: Roles, thresholds: Sequence[float]) -> DataFrame:
+    """At every threshold, the whole numbered history of each user with a false negative there.
+
+    A user missed at one threshold is missed at every higher one, and the order of a history
+    does not depend on the threshold. So each user gets the first threshold that misses it,
+    histories are numbered once, and rows are repeated only for the thresholds they belong to.
+    """
+    ts = _thresholds(thresholds)
+    missed = _user_extremes(df, roles).filter(F.col("_sa_min_pos") < ts[-1])
+    first = materialize(missed.select(F.col(roles.entity).alias("_sa_user"), (threshold_bin(F.col("_sa_min_pos"), ts) + 1).alias("_sa_from")), "first_misses")
+    if first.count() <= MAX_BROADCAST_KEYS:
+        first = F.broadcast(first)
+    rows = df.join(first, F.col(roles.entity).cast("string") == F.col("_sa_user")).drop("_sa_user")
+    numbered = sequence_within(rows, [roles.entity], roles.history_order(orderable_columns(df)), keys_present=True, name="histories_at_thresholds")
+    repeated = numbered.withColumn(_K, F.explode(F.sequence(F.col("_sa_from"), F.lit(len(ts))))).withColumn("threshold", threshold_at(F.col(_K), ts))
+    classified = classify_outcomes(repeated, roles, F.col("threshold"))
+    return classified.select("threshold", *df.columns, "predicted_label", KIND, "seq")

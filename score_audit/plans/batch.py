@@ -149,6 +149,12 @@ def per_shop_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.grouped_outcome_counts(_classified(spark, tables_dir), ["shop_id"], with_ratios=True)
 
 
+def shop_error_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with errors at each shop at 0.5 and the time span of their errors, to see
+    whether misses cluster at chain shops."""
+    return entities.shop_error_extents(_classified(spark, tables_dir), "shop_id", ROLES)
+
+
 def daily_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and outcome counts per payment day at 0.5 (late rows count on their payment day)."""
     classified = _classified(spark, tables_dir).withColumn("day", F.to_date(F.col(ROLES.time)))
@@ -202,6 +208,11 @@ def error_entities_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sweeps.error_entities_sweep(_payments(spark, tables_dir), ROLES, _grid(spark, tables_dir, "default"))
 
 
+def error_histories_at_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole histories of the users with a false negative, at every default-grid threshold."""
+    return sweeps.error_histories_at_thresholds(_payments(spark, tables_dir), ROLES, _grid(spark, tables_dir, "default"))
+
+
 def approx_error_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated numbers of users with a false positive and a false negative per grid threshold."""
     return sweeps.approx_error_user_counts(_payments(spark, tables_dir), ROLES, _grid(spark, tables_dir, "default"))
@@ -295,6 +306,12 @@ def pr_curve_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curves.pr_curve(stacked, ROLES, 3, by=["source"])
 
 
+def pr_auc_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area under the precision-recall curve overall and per payment month, to see whether
+    the model gets worse over time."""
+    return curves.pr_auc_by_month(_payments(spark, tables_dir), ROLES, 3)
+
+
 def approx_pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curve on unrounded scores at 1,000 score quantiles, exact at each threshold."""
     return curves.approx_pr_curve(_payments(spark, tables_dir), ROLES, 1000)

@@ -25,6 +25,7 @@ BATCH_JOBS: dict[str, Job] = {
     "startup_confusion_report": batch.startup_confusion_report,
     "per_user_outcome_counts": batch.per_user_outcome_counts,
     "per_shop_outcome_counts": batch.per_shop_outcome_counts,
+    "shop_error_extents": batch.shop_error_extents,
     "daily_outcome_counts": batch.daily_outcome_counts,
     "pay_method_outcome_counts": batch.pay_method_outcome_counts,
     "validation_report": batch.validation_report,
@@ -33,6 +34,7 @@ BATCH_JOBS: dict[str, Job] = {
     "threshold_sweep_per_source": batch.threshold_sweep_per_source,
     "threshold_grid_walk": batch.threshold_grid_walk,
     "error_entities_sweep": batch.error_entities_sweep,
+    "error_histories_at_thresholds": batch.error_histories_at_thresholds,
     "approx_error_user_counts": batch.approx_error_user_counts,
     "error_entities": batch.error_entities,
     "error_entities_combined": batch.error_entities_combined,
@@ -49,6 +51,7 @@ BATCH_JOBS: dict[str, Job] = {
     "pr_curve_ranked": batch.pr_curve_ranked,
     "pr_curve_report": batch.pr_curve_report,
     "pr_curve_per_source": batch.pr_curve_per_source,
+    "pr_auc_by_month": batch.pr_auc_by_month,
     "approx_pr_curve": batch.approx_pr_curve,
     "threshold_for_target_recall": batch.threshold_for_target_recall,
     "lookup_resolution": batch.lookup_resolution,

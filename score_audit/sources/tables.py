@@ -141,21 +141,13 @@ def read_threshold_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "threshold_grid")
 
 
-def grid_thresholds(grid: DataFrame, grid_name: str, max_size: int = 10_000) -> list[float]:
+def grid_thresholds(grid: DataFrame, grid_name: str) -> list[float]:
     """The thresholds of one named grid as a sorted parameter list.
 
-    A grid is a query parameter, like a single threshold, so it is brought to the driver,
-    but never more than ``max_size + 1`` rows of it: a larger grid is refused.
+    A grid is a query parameter, like a single threshold: its distinct values are brought
+    to the driver, however many the caller asks for. It does not grow with the payments.
     """
-    rows = (
-        grid.filter(grid.grid_name == grid_name)
-        .select("threshold")
-        .distinct()
-        .limit(max_size + 1)
-        .collect()
-    )
-    if len(rows) > max_size:
-        raise ValueError(f"grid {grid_name!r} has more than {max_size} thresholds")
+    rows = grid.filter(grid.grid_name == grid_name).select("threshold").distinct().collect()
     values = [r.threshold for r in rows]
     if any(v is None or v != v for v in values):
         raise ValueError(f"grid {grid_name!r} holds a NULL or NaN threshold")

@@ -10,17 +10,21 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from score_audit.functions.draws import uniform, uniform_int, uniform_real
 from score_audit.operators.ordering import global_positions, sequence_within
+from score_audit.sources.storage import materialize
 from score_audit.sources.tables import COHORT_SPECS_SCHEMA
 
 GENERATED_COLUMNS = (
     "spec_id", "txn_id", "user_id", "shop_id", "use_dt", "price", "discount", "pay_method", "label", "probability",
 )
 
+# Equal ranges of the fraud keys that are counted to find the one holding the last fraud row.
+KEY_RANGES = 4096
+
 
 def _row_ids(specs: DataFrame, block_rows: int) -> DataFrame:
     n = F.col("num_entries")
@@ -33,23 +37,41 @@ def _row_ids(specs: DataFrame, block_rows: int) -> DataFrame:
     return blocks.select("*", F.explode(F.sequence(start, end)).alias("txn_id")).drop("_sa_block")
 
 
+def _last_fraud_rows(specs: DataFrame, block_rows: int) -> DataFrame:
+    """Per spec with fraud, the key and id of its last fraud row in key order.
+
+    Keys are counted by range first; only the range that holds the last fraud row is
+    ordered, a small share of all rows.
+    """
+    fraud_key = uniform(F.col("stream_key"), "fraud", F.col("txn_id"))
+    key_range = F.floor(fraud_key * KEY_RANGES)
+    n_fraud = F.least(F.floor(F.col("num_entries").cast("double") * F.col("fraud_fraction")), F.col("num_entries"))
+    counts = _row_ids(specs, block_rows).groupBy("spec_id", n_fraud.alias("_sa_fraud"), key_range.alias("_sa_range")).count()
+    upto = F.sum("count").over(Window.partitionBy("spec_id").orderBy("_sa_range"))
+    left = F.col("_sa_fraud") - (F.col("_sa_upto") - F.col("count"))
+    last = counts.withColumn("_sa_upto", upto).filter((left > 0) & (F.col("_sa_fraud") <= F.col("_sa_upto")))
+    last = materialize(last.select("spec_id", "_sa_range", left.alias("_sa_left")), "fraud_ranges")
+    rows = _row_ids(specs.join(last, "spec_id"), block_rows).filter(key_range == F.col("_sa_range"))
+    rows = rows.select("spec_id", "_sa_left", "txn_id", fraud_key.alias("_sa_last_key"))
+    ranked = sequence_within(rows, ["spec_id"], [F.col("_sa_last_key"), F.col("txn_id")], seq_col="_sa_rank", name="generate")
+    found = ranked.filter(F.col("_sa_rank") == F.col("_sa_left"))
+    return materialize(found.select("spec_id", "_sa_last_key", F.col("txn_id").alias("_sa_last_id")), "last_fraud_rows")
+
+
 def generate_transactions(specs: DataFrame, block_rows: int = 100_000) -> DataFrame:
     """Rows for every spec: ``txn_id`` 0..num_entries-1 and the payment columns.
 
     Each spec row gives the inclusive user and shop id ranges, the time range, payment
     methods, the fraud fraction and a stream key. Exactly floor(num_entries x fraction)
-    rows (computed in doubles) are fraud: the rows with the lowest random keys, found by
-    a global ordering per spec. Amounts are U(10, 500) rounded to whole units, discount
+    rows (computed in doubles) are fraud: the rows with the lowest random keys. Amounts are U(10, 500) rounded to whole units, discount
     is that first amount times U(0, 0.3) rounded, and fraud rows then get a new amount
     from U(300, 500). Scores are U(0, 0.6) for normal and U(0.4, 1) for fraud rows, with
     three decimals, so the two ranges overlap.
     """
-    ids = _row_ids(specs, block_rows)
+    ids = _row_ids(specs.join(_last_fraud_rows(specs, block_rows), "spec_id", "left"), block_rows)
     key, row = F.col("stream_key"), F.col("txn_id")
-    ids = ids.withColumn("_sa_fraud_key", uniform(key, "fraud", row))
-    ranked = sequence_within(ids, ["spec_id"], [F.col("_sa_fraud_key").asc(), row.asc()], seq_col="_sa_rank", name="generate")
-    n_fraud = F.floor(F.col("num_entries").cast("double") * F.col("fraud_fraction"))
-    label = (F.col("_sa_rank") <= n_fraud).cast("int")
+    among = F.struct(uniform(key, "fraud", row), row) <= F.struct("_sa_last_key", "_sa_last_id")
+    label = F.when(F.col("_sa_last_id").isNotNull() & among, 1).otherwise(0)
     span = F.timestamp_diff("MICROSECOND", F.col("date_start"), F.col("date_end"))
     offset = F.floor(uniform(key, "time", row) * (span + 1)).cast("long")
     methods = F.col("payment_methods")
@@ -59,7 +81,7 @@ def generate_transactions(specs: DataFrame, block_rows: int = 100_000) -> DataFr
     fraud_amount = F.bround(uniform_real(uniform(key, "fraud_amount", row), 300.0, 500.0), 0)
     u_score = uniform(key, "score", row)
     score = F.when(label == 1, F.bround(uniform_real(u_score, 0.4, 1.0), 3)).otherwise(F.bround(uniform_real(u_score, 0.0, 0.6), 3))
-    return ranked.select(
+    return ids.select(
         F.col("spec_id"),
         row.alias("txn_id"),
         uniform_int(uniform(key, "user", row), F.col("user_id_min"), F.col("user_id_max")).cast("string").alias("user_id"),

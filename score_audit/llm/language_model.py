@@ -127,7 +127,7 @@ def score_batch(table: pa.Table, replies: pa.Table, parts: int, trained: int, vo
     replies = replies.sort_by("part")
     whole = lambda name, kind: np.frombuffer(b"".join(replies[name].to_pylist()), kind)
     count = whole("counts", "<u4")[c.tokens].astype(np.float64)
-    pair = PROBABILITIES[whole("codes", np.uint8)][c.pairs]
+    pair = PROBABILITIES[whole("codes", "<u2")][c.pairs]
     left = np.repeat(whole("left", "<f4"), c.fan)[c.pairs]
     # All unknown words share what discounting takes from the known ones.
     unknown = DISCOUNT * vocabulary / trained if trained else 1.0

@@ -12,16 +12,18 @@ import mmap
 
 import numpy as np
 
-# A probability is kept as one byte: its logarithm in steps of 1/11 bit. Code 0 is none.
-STEPS = 11.0
+# A probability is kept as two bytes: its logarithm in steps of 1/256 bit, which reaches down
+# to 2^-255, below one use in any corpus. Code 0 is none.
+STEPS = 256.0
 
 
 def quantise(p: np.ndarray) -> np.ndarray:
+    """Codes of probabilities, rounded down so that a context's never add up to more than 1."""
     with np.errstate(divide="ignore"):
-        return np.where(p > 0, np.clip(np.rint(-np.log2(p) * STEPS) + 1, 1, 255), 0).astype(np.uint8)
+        return np.where(p > 0, np.clip(np.ceil(-np.log2(p) * STEPS) + 1, 1, 65535), 0).astype("<u2")
 
 
-PROBABILITIES = np.r_[0.0, 2.0 ** (-np.arange(255) / STEPS)]
+PROBABILITIES = np.r_[0.0, 2.0 ** (-np.arange(65535) / STEPS)]
 
 
 class EliasFano:
@@ -58,7 +60,7 @@ class PairTrie:
     def __init__(self, buffer: mmap.mmap | memoryview):
         head = np.frombuffer(buffer, np.int64, 6)
         self.parts, at = [], 48
-        for size, kind in zip(head[1:], (np.uint64, np.uint8, np.uint8, np.uint32, np.uint8), strict=True):
+        for size, kind in zip(head[1:], (np.uint64, np.uint8, np.uint8, np.uint32, np.uint16), strict=True):
             self.parts.append(np.frombuffer(buffer, kind, int(size), at))
             at += -(-int(size) * np.dtype(kind).itemsize // 8) * 8
         self.words, low, high, self.successors, self.codes = self.parts
@@ -79,10 +81,10 @@ class PairTrie:
         lo, end = self.pointers.get(contexts), self.pointers.get(contexts + 1)
         hi = end.copy()
         if not len(self.successors):
-            return np.zeros(len(contexts), np.uint8)
+            return np.zeros(len(contexts), np.uint16)
         while (open_ := lo < hi).any():
             middle = (lo + hi) // 2
             below = open_ & (self.successors[np.minimum(middle, len(self.successors) - 1)] < successors)
             lo, hi = np.where(below, middle + 1, lo), np.where(open_ & ~below, middle, hi)
         at = np.minimum(lo, len(self.successors) - 1)
-        return np.where((lo < end) & (self.successors[at] == successors), self.codes[at], 0).astype(np.uint8)
+        return np.where((lo < end) & (self.successors[at] == successors), self.codes[at], 0).astype("<u2")

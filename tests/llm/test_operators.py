@@ -9,13 +9,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from score_audit.llm import jobs, language_model, mixing, packing, pii, quality, resampling, simhash, substrings, suffixes, winnowing
-from score_audit.llm.trie import EliasFano
+from score_audit.llm.trie import PROBABILITIES, EliasFano
 
 
 def split(text):
@@ -138,6 +139,18 @@ def test_language_model_gains_on_held_out_text(spark):
     assert scores and all(r.score > 0.7 * r.base_score for r in scores)
 
 
+def test_rare_successors_of_frequent_words_keep_their_probability():
+    # Counts of a context used 200 million times: two common successors and 1,000 seen once.
+    words, successors = np.array([9], "<u8"), np.arange(1002, dtype="<u4")
+    counts = np.r_[120_000_000, 79_999_000, np.ones(1000, np.int64)].astype("<u4")
+    columns = {"words": words, "counts": counts[:1], "fan": np.array([1002], "<u4"), "successors": successors, "pair_counts": counts}
+    table = pa.table({"part": [0], "batch": [0], **{n: pa.array([c.tobytes()], pa.binary()) for n, c in columns.items()}})
+    reply = language_model.answer(table)
+    p = PROBABILITIES[np.frombuffer(reply["codes"][0].as_py(), "<u2")]
+    assert np.allclose(p, (counts - language_model.DISCOUNT) / 200_000_000, rtol=0.005)
+    assert p.sum() + np.frombuffer(reply["left"][0].as_py(), "<f4")[0] <= 1 + 1e-6
+
+
 def test_elias_fano_returns_every_value():
     values = np.sort(np.random.default_rng(1).integers(0, 100_000, 999))
     low_bits, low, high = EliasFano.encode(values)

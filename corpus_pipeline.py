@@ -9,7 +9,7 @@ never costs the stages before it.
     near_duplicates    one document of each near-duplicate group stays
     personal_data      e-mail and IP addresses, cards, phone numbers and secrets are masked
     source_mix         documents are repeated or left out to meet the sources' weights
-    packing            documents are tokenized and packed into sequences of 4096 tokens
+    packing            documents are tokenized and packed into sequences of 512 to 4096 tokens
 """
 
 from __future__ import annotations

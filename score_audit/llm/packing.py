@@ -1,13 +1,14 @@
 """Packing tokenized documents into training sequences with little padding.
 
 Documents are cut at the full context; what is left of each is routed to the shortest
-context tier it fits (4096, 2048, 1024, ... tokens). Tiers are packed from the longest
-down: a piece first fills the tightest gap that longer tiers left, and opens a new window
-only if none has room. Last, windows are dealt into step groups of like attention cost, so
-that no training step waits for one full of long documents.
+context tier it fits (4096, 2048, 1024 or 512 tokens). Tiers are packed from the longest
+down: a piece first fills the tightest gap that windows so far have left, and opens a new
+window of its own tier's size only if none has room. Last, windows of each size are dealt
+into step groups of as many tokens and like attention cost, so that a training step has
+sequences of one size and none waits for one full of long documents.
 
 Pieces are spread by hash over packing groups of about ``GROUP_BYTES`` of text, each a
-small task of its own: at most one window per group is left half empty.
+small task of its own.
 
 Defined cases: NULL and empty texts are documents of the end mark alone; rows that repeat
 a document id are packed as documents of their own; an empty table gives no sequences.
@@ -27,8 +28,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 CONTEXT = 4096
+# Window sizes: the context, its half, its quarter and its eighth.
+TIERS = 4
 END_ID = 2
 GROUP_BYTES = 8 << 20
+# Full contexts in a step group; of shorter windows it has as many more.
 STEP_SEQUENCES = 64
 # Words and pieces whose ids a worker remembers.
 REMEMBERED = 400_000
@@ -115,56 +119,61 @@ def tokenize(docs: DataFrame, tokenizer: str, context: int = CONTEXT, end_id: in
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PIECES)
 
 
-def fill_windows(lengths: np.ndarray, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray]:
-    """Window and offset of each piece."""
+def fill_windows(lengths: np.ndarray, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Window and offset of each piece, and the size of each window."""
     window, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     gaps: list[tuple[int, int]] = []  # room left and window, by room
-    used = 0
-    tiers = np.ceil(np.log2(np.maximum(lengths, 1)))
-    for tier in sorted(set(tiers.tolist()), reverse=True):
-        own = np.flatnonzero(tiers == tier)
-        for i in own[np.argsort(-lengths[own], kind="stable")].tolist():
-            size = int(lengths[i])
-            at = bisect_left(gaps, (size, -1))
-            if at < len(gaps):
-                room, w = gaps.pop(at)
-            else:
-                room, w, used = context, used, used + 1
-            window[i], offset[i] = w, context - room
-            if room > size:
-                insort(gaps, (room - size, w))
-    return window, offset
-
-
-def balance_steps(window: np.ndarray, lengths: np.ndarray, size: int = STEP_SEQUENCES) -> np.ndarray:
-    """Step group of each window: windows dealt back and forth from the costliest down."""
+    sizes: list[int] = []
+    tiers = np.unique([max(1, context >> k) for k in range(TIERS)])
+    own = tiers[np.searchsorted(tiers, lengths)]
+    # From the longest down, so tier by tier.
+    for i in np.argsort(-lengths, kind="stable").tolist():
+        length = int(lengths[i])
+        at = bisect_left(gaps, (length, -1))
+        if at < len(gaps):
+            room, w = gaps.pop(at)
+        else:
+            room, w = int(own[i]), len(sizes)
+            sizes.append(room)
+        window[i], offset[i] = w, sizes[w] - room
+        if room > length:
+            insort(gaps, (room - length, w))
+    return window, offset, np.array(sizes, np.int64)
+
+
+def balance_steps(window: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, tokens: int = STEP_SEQUENCES * CONTEXT) -> np.ndarray:
+    """Step group of each window: windows of one size, at most ``tokens`` in all, dealt back
+    and forth from the costliest down."""
     cost = np.bincount(window, np.square(lengths.astype(np.float64)))
-    steps = -(-len(cost) // size)
-    rank = np.empty(len(cost), np.int64)
-    rank[np.argsort(-cost, kind="stable")] = np.arange(len(cost))
-    turn, place = np.divmod(rank, steps)
-    return np.where(turn % 2 == 0, place, steps - 1 - place)
+    step, used = np.empty(len(cost), np.int64), 0
+    for size in np.unique(sizes)[::-1].tolist():
+        own = np.flatnonzero(sizes == size)
+        steps = -(-len(own) // max(1, tokens // size))
+        turn, place = np.divmod(np.arange(len(own)), steps)
+        step[own[np.argsort(-cost[own], kind="stable")]] = used + np.where(turn % 2 == 0, place, steps - 1 - place)
+        used += steps
+    return step
 
 
 def pack(pieces: DataFrame, groups: int, context: int = CONTEXT) -> DataFrame:
-    """Add ``sequence_id``, ``offset`` and ``step_group`` to pieces of at most ``context``
-    ids. All other columns go along, ids or only their digests."""
+    """Add ``sequence_id``, ``sequence_size`` (its window's), ``offset`` and ``step_group`` to
+    pieces of at most ``context`` ids. All other columns go along, ids or only their digests."""
 
     def run(table: pa.Table) -> pa.Table:
         # A fixed order makes reruns agree.
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         group, lengths = table["packing_group"][0].as_py(), table["length"].to_numpy()
-        window, offset = fill_windows(lengths, context)
-        step = balance_steps(window, lengths)[window]
+        window, offset, sizes = fill_windows(lengths, context)
+        step = balance_steps(window, lengths, sizes, STEP_SEQUENCES * context)[window]
         table = table.drop_columns(["packing_group"])
-        for name, values in (("sequence_id", (group << 32) + window), ("offset", offset), ("step_group", (group << 32) + step)):
+        for name, values in (("sequence_id", (group << 32) + window), ("sequence_size", sizes[window]), ("offset", offset), ("step_group", (group << 32) + step)):
             table = table.append_column(name, pa.array(values, pa.int64()))
         return table
 
     own = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
     # The length spreads the copies of a repeated document; equal pieces of copies may meet.
     dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(groups)))
-    return dealt.groupBy("packing_group").applyInArrow(run, f"{own}, sequence_id bigint, offset bigint, step_group bigint")
+    return dealt.groupBy("packing_group").applyInArrow(run, f"{own}, sequence_id bigint, sequence_size bigint, offset bigint, step_group bigint")
 
 
 def packing_groups(docs: DataFrame) -> int:

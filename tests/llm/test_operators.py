@@ -111,11 +111,22 @@ def test_packing_round_trip(docs, rows):
     for i, text, *_ in rows:
         ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in pieces if p.doc_id == i])
         assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
-    used = {}
+    used, sizes, steps = {}, {p.sequence_id: p.sequence_size for p in pieces}, {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == used.get(p.sequence_id, 0)
         used[p.sequence_id] = p.offset + p.length
-    assert max(used.values()) <= 4096 and len(used) == -(-sum(used.values()) // 4096)
+        steps.setdefault(p.step_group, {})[p.sequence_id] = p.sequence_size
+    assert all(used[w] <= sizes[w] for w in used) and sum(sizes.values()) - sum(used.values()) < 4096
+    assert len(set(sizes.values())) > 1 and set(sizes.values()) <= {512, 1024, 2048, 4096}
+    assert all(len(set(s.values())) == 1 and sum(s.values()) <= 64 * 4096 for s in steps.values())
+
+
+def test_windows_have_the_size_of_their_tier():
+    lengths = np.array([4096, 3000, 1500, 900, 700, 300, 200, 100])
+    window, offset, sizes = packing.fill_windows(lengths)
+    assert sizes.tolist() == [4096, 4096, 2048, 1024]
+    # Shorter pieces fill the tightest gaps of longer windows.
+    assert window.tolist() == [0, 1, 2, 1, 3, 3, 2, 1] and offset.tolist() == [0, 0, 0, 3000, 0, 700, 1500, 3900]
 
 
 def test_language_model_counts(docs, rows):

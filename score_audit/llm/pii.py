@@ -2,7 +2,8 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers have checkable forms and
 are always reported. Secrets (keys, tokens, passwords) have none, so three weak labelers
-vote on every word that might be one: its shape, a list of words that announce secrets,
+vote on every string that might be one (long words with digits, and whatever an announcing
+word and "=" or ":" assign): its shape, a list of words that announce secrets,
 and the punctuation before it. Expectation-maximisation over the counts of their vote
 patterns estimates how reliable each is, without any labels; its beliefs then train a
 naive Bayes classifier over votes and shape, which decides on each span. Only those counts,
@@ -32,11 +33,22 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "secret")
-# A word that may be a secret: 12 or more letters, digits, "_" or "-", with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{12,}+"
-CONTEXT_CHARS = 24
+CONTEXT_CHARS = 32
 # Words that announce a secret.
-ANNOUNCING = "access api auth bearer credential key passphrase passwd password private pwd secret session token".split()
+ANNOUNCING = "access api auth bearer credential key passphrase passwd password private pwd secret session ssn token".split()
+# Short ones also end ordinary words ("turkey:"), so they must begin a word or follow another.
+_ANY = "|".join(ANNOUNCING)
+_NAME = rf"(?:(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:(?:{_ANY})(?:{_ANY})?)|(?i:credential|passphrase|passwd|password|pwd|secret|ssn|token))"
+# What a name assigns: all between quotes, or all up to white space but closing punctuation.
+# The first two look-behinds only spare most places the third.
+_ASSIGNED = (
+    r"(?<=[=:\s\"'])(?<=[=:]\s{0,8}[\"']?)"
+    rf"(?<={_NAME}[\"']?\s{{0,8}}[=:]{{1,2}}\s{{0,8}}[\"']?)"
+    r"(?:(?<=\")(?!\")[^\"\\\r\n]*+(?:\\.[^\"\\\r\n]*+)*+(?=\")|(?<=')(?!')[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+)*+(?=')"
+    r"|(?:[^\s\"'=:]|(?<=\s)[=:])(?:\S*[^\s,;.)\]}\"'])?)"
+)
+# Anything assigned, or a word of 12 or more letters, digits, "_" or "-", with a digit.
+CANDIDATE = rf"{_ASSIGNED}|(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{{12,}}+"
 LABELERS = {
     "shape": r"^(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|pk|ghp|xox[abp])[-_].+|AKIA[0-9A-Z]{16})$",
     "list": rf"(?i)(?:{'|'.join(ANNOUNCING)})[^A-Za-z]*$",
@@ -85,7 +97,7 @@ def candidates(text: Column) -> Column:
         share = F.when(digits * 5 < size, "0").when(digits * 5 < 4 * size, "1").otherwise("2")
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.concat(*votes, length, share).alias("traits"))
 
-    return F.when(text.rlike("[0-9]"), F.transform(find_all(text, CANDIDATE, CONTEXT_CHARS), judged))
+    return F.when(text.rlike("[0-9=:]"), F.transform(find_all(text, CANDIDATE, CONTEXT_CHARS), judged))
 
 
 @dataclass(frozen=True)
@@ -141,7 +153,9 @@ def train_span_classifier(counts: dict[str, int]) -> set[str]:
     all_no = sum(counts.values()) - all_yes
     prior = math.log((all_yes + 1) / (all_no + 1))
     score = {t: prior + sum(log_ratio((u for u in counts if u[i] == t[i]), 2 if i < n else 3) for i in range(len(t))) for t in counts}
-    return {t for t, s in score.items() if s > 0}
+    # Where nearly all candidates are secrets of one kind, the classifier has too little else to
+    # compare a rare kind with; there the label model's belief in its votes counts.
+    return {t for t, s in score.items() if s > 0 or model.belief(t[:n]) > 0.5}
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -152,7 +166,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     secret = sorted(train_span_classifier({r["traits"]: r["count"] for r in seen.collect()}))
 
     def added(base: Column) -> Column:
-        free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        # A secret may hold what looks like an address; only one inside a checked span is known already.
+        free = lambda s: ~F.exists(base, lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"]))
         chosen = F.filter(candidates(text), lambda s: s["traits"].isin(secret) & free(s))
         named = F.transform(chosen, lambda s: F.struct(F.lit("secret").alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
         return F.coalesce(F.concat(base, named), base)

@@ -80,6 +80,20 @@ def test_personal_data(spark):
     assert not re.search(r"@|4111|0123", masked) and masked.startswith("😀 <email><email> <ip>.<ip> 256.1.1.1 <phone>")
 
 
+def test_assigned_secrets_of_any_form_are_masked(spark):
+    # Made-up passwords, keys and numbers.
+    secrets = ["hunter2!", "correcthorsebattery", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "123-45-6789", "two words, one", "p:w@host.example"]
+    text = 'password = "{}"\npassword: {}\naws_secret_key={}\nssn: {}\n{{"apiKey": "{}"}} token: {}\nTurkey: cold'
+    df = spark.createDataFrame([(1, text.format(*secrets))], "doc_id bigint, text string")
+    assert pii.mask_personal_data(df).first().text.replace("<email>", "") == text.format(*["<secret>"] * 6)
+
+
+@pytest.mark.parametrize("others", [0, 50, 3000])
+def test_a_rare_kind_of_secret_is_found_among_many_of_another(others):
+    found = pii.train_span_classifier({"11121": 1000, "00002": others, "01100": 1})
+    assert {"11121", "01100"} <= found and (not others or "00002" not in found)
+
+
 def test_quality_counts(docs, rows):
     got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     for i, text, *_ in rows:

@@ -37,8 +37,11 @@ class QualityRules:
     common_words: int = 12
     max_class_distance: float = 0.3
     max_word_distance: float = 0.24
+    # Chance alone moves a text of 50 words about 0.2 from its language, one of 100 about 0.15.
+    max_word_distance_short: float = 0.29
     min_chars_for_classes: int = 300
-    min_words_for_common: int = 100
+    min_words_for_common: int = 50
+    short_words: int = 100
     min_reference_words: int = 5_000
 
 
@@ -171,8 +174,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
             ),
         }
     )
+    max_word_distance = F.when(F.col("n_words") < rules.short_words, rules.max_word_distance_short).otherwise(rules.max_word_distance)
     usual = (F.coalesce("class_distance", F.lit(0.0)) <= rules.max_class_distance) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= rules.max_word_distance
+        F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance
     )
     return judged.withColumn("kept", ~F.col("base_failed") & usual).drop(
         "_words", "_lang", "common", "common_reference", "class_reference"

@@ -94,6 +94,17 @@ def test_a_rare_kind_of_secret_is_found_among_many_of_another(others):
     assert {"11121", "01100"} <= found and (not others or "00002" not in found)
 
 
+def test_short_word_lists_are_not_kept(spark):
+    # Invented prose of one language, and a list of its rarer words.
+    rng = np.random.default_rng(2)
+    common, rare = ["the", "of", "and", "to", "in"], ["".join(rng.choice(list("abdeghilmnorst"), 6)) for _ in range(400)]
+    prose = lambda n: " ".join(rng.choice(common) if rng.random() < 0.4 else rng.choice(rare) for _ in range(n))
+    texts = [prose(300) for _ in range(40)] + [prose(70), " ".join(rare[:70])]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(df).collect()}
+    assert kept[40] and not kept[41]
+
+
 def test_quality_counts(docs, rows):
     got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     for i, text, *_ in rows:

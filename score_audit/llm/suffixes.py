@@ -129,7 +129,7 @@ def settle(stretches: pa.ChunkedArray, ids: np.ndarray, length: int) -> np.ndarr
     masks = np.zeros(len(least), np.uint64)
     suffixes = np.ndarray(max(0, len(data) - length + 1), f"S{length}", data.tobytes(), strides=(1,))
     index, total = SuffixIndex(), np.cumsum(strings[order])
-    cuts = np.searchsorted(total, np.arange(0, total[-1] + BATCH_SUFFIXES, BATCH_SUFFIXES))
+    cuts = np.r_[np.searchsorted(total, np.arange(0, total[-1], BATCH_SUFFIXES)), len(order)]
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         some = order[a:b]
         if len(some):

@@ -105,6 +105,13 @@ def test_short_word_lists_are_not_kept(spark):
     assert kept[40] and not kept[41]
 
 
+def test_last_stretch_of_a_full_batch_is_indexed(monkeypatch):
+    monkeypatch.setattr(suffixes, "BATCH_SUFFIXES", 4)
+    # Four strings of three bytes in all; the second stretch repeats one of the first.
+    masks = suffixes.settle(pa.chunked_array([pa.array([b"abcd", b"xbcd"], pa.binary())]), np.array([1, 2]), 3)
+    assert masks.tolist() == [0, 2]
+
+
 def test_quality_counts(docs, rows):
     got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     for i, text, *_ in rows:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from score_audit.llm import language_model, mixing, packing, pii, quality, resampling, simhash, substrings, suffixes, winnowing
+from score_audit.llm import bpe, language_model, mixing, packing, pii, quality, resampling, simhash, substrings, suffixes, winnowing
 from score_audit.sources.storage import materialize
 
 
@@ -108,3 +108,10 @@ def quality_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a model of the training documents."""
     return language_model.score_documents(read_documents(spark, tables_dir))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every document, and the text that these decode to."""
+    path = tokenizer_path("byte_bpe_50k.json")
+    decoded = bpe.decode_documents(bpe.encode_documents(read_documents(spark, tables_dir), path), path)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

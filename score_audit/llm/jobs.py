@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from score_audit.llm import bpe, language_model, mixing, packing, pii, quality, resampling, simhash, substrings, suffixes, winnowing
+from score_audit.llm import bpe, language_model, mixing, packing, phrases, pii, quality, resampling, simhash, substrings, suffixes, winnowing
 from score_audit.sources.storage import materialize
 
 
@@ -115,3 +115,8 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = tokenizer_path("byte_bpe_50k.json")
     decoded = bpe.decode_documents(bpe.encode_documents(read_documents(spark, tables_dir), path), path)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of each language that stand together most, with the uses of their parts."""
+    return phrases.collocations(read_documents(spark, tables_dir))

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from score_audit.llm import sequences as seq
-from score_audit.llm.suffixes import binary_array, ranges
 
 # Characters that one task encodes at a time.
 LEAF = 1 << 14
@@ -69,7 +68,7 @@ class BytePairs(dict):
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """Bytes of all ids, one after the other."""
-        return self.data[ranges(self.starts[ids], self.sizes[ids])]
+        return self.data[seq.ranges(self.starts[ids], self.sizes[ids])]
 
     def _starts_character(self, ids: np.ndarray, at: int) -> bool:
         return at in (0, len(ids)) or self.data[self.starts[ids[at]]] & 0xC0 != 0x80
@@ -156,7 +155,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
             for a, b in seq.chunks(bounds):
                 ids = data[bounds[a] : bounds[b]].view("<u4")
                 ends = np.r_[0, np.cumsum(pairs.sizes[ids])][(bounds[a : b + 1] - bounds[a]) // 4]
-                texts += [t.as_py().decode(errors="replace") for t in binary_array(pairs.decode(ids), np.diff(ends))]
+                texts += [t.as_py().decode(errors="replace") for t in seq.binary_array(pairs.decode(ids), np.diff(ends))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     own = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes if name != "text")

@@ -58,10 +58,8 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every tokenized document lies in the packed sequences."""
-    docs = read_documents(spark, tables_dir)
-    pieces = packing.tokenize(docs, tokenizer_path())
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(digests, packing.packing_groups(docs))
+    packed = packing.pack_documents(read_documents(spark, tables_dir), tokenizer_path())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "sequence_size", "offset", "step_group")
 
 
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

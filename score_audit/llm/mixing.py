@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from score_audit.llm.text import word_count
+from score_audit.llm.text import whole_rows, word_count
 from score_audit.sources.storage import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -135,7 +135,8 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
     """The documents of the mix, each row as often as it is taken, with all columns."""
     taken = mix(materialize(document_sizes(docs), "sizes"), weights, max_repeats, seed).where("repeats > 0")
-    taken = taken.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("repeats").alias("_repeats"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (word_count(F.col("text")) == F.col("_size"))
-    repeated = docs.join(taken, same).withColumn("_again", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_repeats"))))
-    return repeated.select(docs.columns)
+    taken = taken.select(*[F.col(c).alias(f"taken_{c}") for c in ("doc_id", "source", "size", "repeats")])
+    rows = whole_rows(docs, F.col("doc_id").cast("long").alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
+    same = [F.col(c).eqNullSafe(F.col(f"taken_{c}")) for c in ("doc_id", "source", "size")]
+    again = F.explode(F.sequence(F.lit(1).cast("long"), F.col("taken_repeats")))
+    return rows.join(taken, same).select("document", again.alias("again")).select("document.*")

@@ -2,8 +2,10 @@
 
 Documents are cut at the full context; what is left of each is routed to the shortest
 context tier it fits (4096, 2048, 1024 or 512 tokens). Tiers are packed from the longest
-down: a piece first fills the tightest gap that windows so far have left, and opens a new
-window of its own tier's size only if none has room. Last, windows of each size are dealt
+down: a window opens with the longest piece left and is filled by the longest that fit its
+gap, so mostly from shorter tiers. What no piece fits is filled by the start of one that is
+cut there, whose rest waits for a window of its own. So every window is full but the last
+of a packing group, which is padded to the full context. Last, windows of each size are dealt
 into step groups of as many tokens and like attention cost, so that a training step has
 sequences of one size and none waits for one full of long documents.
 
@@ -27,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from score_audit.llm.sequences import binary_array, ranges, text_bytes
+
 CONTEXT = 4096
 # Window sizes: the context, its half, its quarter and its eighth.
 TIERS = 4
@@ -119,26 +123,26 @@ def tokenize(docs: DataFrame, tokenizer: str, context: int = CONTEXT, end_id: in
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PIECES)
 
 
-def fill_windows(lengths: np.ndarray, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Window and offset of each piece, and the size of each window."""
-    window, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    gaps: list[tuple[int, int]] = []  # room left and window, by room
-    sizes: list[int] = []
-    tiers = np.unique([max(1, context >> k) for k in range(TIERS)])
-    own = tiers[np.searchsorted(tiers, lengths)]
-    # From the longest down, so tier by tier.
-    for i in np.argsort(-lengths, kind="stable").tolist():
-        length = int(lengths[i])
-        at = bisect_left(gaps, (length, -1))
-        if at < len(gaps):
-            room, w = gaps.pop(at)
-        else:
-            room, w = int(own[i]), len(sizes)
-            sizes.append(room)
-        window[i], offset[i] = w, sizes[w] - room
-        if room > length:
-            insort(gaps, (room - length, w))
-    return window, offset, np.array(sizes, np.int64)
+def fill_windows(lengths: np.ndarray, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray]:
+    """Parts of the pieces in windows, and the size of each window.
+
+    A part has five numbers: its piece, where it starts there, its length, window and offset.
+    """
+    tiers = sorted({max(1, context >> k) for k in range(TIERS)})
+    left = sorted((int(length), i, 0) for i, length in enumerate(lengths))
+    parts, sizes = [], []
+    while left:
+        size, used = tiers[bisect_left(tiers, left[-1][0])], 0
+        while left and used < size:
+            # The longest piece that fits; if none does, index -1 is the longest of all, to be cut.
+            length, piece, start = left.pop(bisect_left(left, (size - used + 1,)) - 1)
+            own = min(length, size - used)
+            if own < length:
+                insort(left, (length - own, piece, start + own))
+            parts.append((piece, start, own, len(sizes), used))
+            used += own
+        sizes.append(size if used == size else context)
+    return np.array(parts, np.int64).reshape(-1, 5), np.array(sizes, np.int64)
 
 
 def balance_steps(window: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, tokens: int = STEP_SEQUENCES * CONTEXT) -> np.ndarray:
@@ -156,24 +160,34 @@ def balance_steps(window: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, to
 
 
 def pack(pieces: DataFrame, groups: int, context: int = CONTEXT) -> DataFrame:
-    """Add ``sequence_id``, ``sequence_size`` (its window's), ``offset`` and ``step_group`` to
-    pieces of at most ``context`` ids. All other columns go along, ids or only their digests."""
+    """Cut pieces of at most ``context`` ids to fill windows, and add ``sequence_id``,
+    ``sequence_size`` (its window's), ``offset`` and ``step_group``."""
 
     def run(table: pa.Table) -> pa.Table:
         # A fixed order makes reruns agree.
-        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        group, lengths = table["packing_group"][0].as_py(), table["length"].to_numpy()
-        window, offset, sizes = fill_windows(lengths, context)
-        step = balance_steps(window, lengths, sizes, STEP_SEQUENCES * context)[window]
-        table = table.drop_columns(["packing_group"])
-        for name, values in (("sequence_id", (group << 32) + window), ("sequence_size", sizes[window]), ("offset", offset), ("step_group", (group << 32) + step)):
-            table = table.append_column(name, pa.array(values, pa.int64()))
-        return table
-
-    own = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
+        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("ids", "ascending")])
+        group = table["packing_group"][0].as_py()
+        parts, sizes = fill_windows(table["length"].to_numpy(), context)
+        piece, start, length, window, offset = parts.T
+        step = balance_steps(window, length, sizes, STEP_SEQUENCES * context)[window]
+        data, bounds = text_bytes(table["ids"])
+        ids = binary_array(data[ranges(bounds[piece] + 4 * start, 4 * length)], 4 * length)
+        columns = {
+            "doc_id": table["doc_id"].take(pa.array(piece)),
+            "start": table["start"].to_numpy()[piece] + start,
+            "length": length,
+            "doc_tokens": table["doc_tokens"].to_numpy()[piece],
+            "ids": ids,
+            "sequence_id": (group << 32) + window,
+            "sequence_size": sizes[window],
+            "offset": offset,
+            "step_group": (group << 32) + step,
+        }
+        return pa.table(columns)
+
     # The length spreads the copies of a repeated document; equal pieces of copies may meet.
     dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(groups)))
-    return dealt.groupBy("packing_group").applyInArrow(run, f"{own}, sequence_id bigint, sequence_size bigint, offset bigint, step_group bigint")
+    return dealt.groupBy("packing_group").applyInArrow(run, f"{PIECES}, sequence_id bigint, sequence_size bigint, offset bigint, step_group bigint")
 
 
 def packing_groups(docs: DataFrame) -> int:

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from score_audit.llm import sequences as seq
 from score_audit.llm.sketches import text_size
-from score_audit.llm.suffixes import binary_array, ranges
 from score_audit.sources.storage import materialize
 
 MAX_WORDS = 4
@@ -65,16 +64,16 @@ class Phrases:
     def texts(self, some: np.ndarray) -> pa.Array:
         """Words of the chosen phrases, joined by one space."""
         first, size = self.first[some], self.size[some]
-        word = ranges(first, size)
+        word = seq.ranges(first, size)
         sizes = self.ends[word] - self.starts[word] + 1
         ends = np.cumsum(sizes)
-        data = self.data[ranges(self.starts[word], sizes)]
+        data = self.data[seq.ranges(self.starts[word], sizes)]
         data[ends - 1] = 32
         # The space after the last word is left out again.
         last = np.cumsum(size) - 1
         keep = np.ones(len(data), bool)
         keep[ends[last] - 1] = False
-        return binary_array(data[keep], np.diff(np.r_[0, ends[last]]) - 1).cast(pa.string())
+        return seq.binary_array(data[keep], np.diff(np.r_[0, ends[last]]) - 1).cast(pa.string())
 
 
 def find_phrases(batch: pa.RecordBatch, max_words: int) -> Iterator[tuple[list[str], Phrases]]:

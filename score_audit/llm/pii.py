@@ -5,9 +5,11 @@ are always reported. Secrets (keys, tokens, passwords) have none, so three weak
 vote on every string that might be one (long words with digits, and whatever an announcing
 word and "=" or ":" assign): its shape, a list of words that announce secrets,
 and the punctuation before it. Expectation-maximisation over the counts of their vote
-patterns estimates how reliable each is, without any labels; its beliefs then train a
-naive Bayes classifier over votes and shape, which decides on each span. Only those counts,
-at most a few hundred rows whatever the input, reach Spark's driver program.
+patterns estimates how reliable each is, without any labels. A fourth labeler knows ordinary
+words, numbers and dates ("Password: required"), which are no secrets whatever stands before
+them. Both teach a logistic classifier over votes, length and digits, which decides on each
+span. Only those counts, at most a few hundred rows whatever the input, reach Spark's driver
+program.
 
 Defined cases: NULL and empty texts have no spans; without candidates no secret is
 reported; overlapping spans of different kinds are all reported, and masked once.
@@ -15,14 +17,13 @@ reported; overlapping spans of different kinds are all reported, and masked once
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from score_audit.llm.text import find_all, let, total
+from score_audit.llm.text import find_all, let, total, whole_rows
 
 # Possessive repetition and look-behinds keep matching linear on long runs; \G lets a match
 # start where the last one ended.
@@ -54,6 +55,8 @@ LABELERS = {
     "list": rf"(?i)(?:{'|'.join(ANNOUNCING)})[^A-Za-z]*$",
     "punctuation": r"[=:]\s*[\"']?$",
 }
+# One plain word, a number, a time or a date.
+ORDINARY = r"^(?:(?=.{1,14}$)\p{L}+(?<![\p{Ll}]\p{Lu}.{0,12})(?:['’-]\p{L}+)?|[0-9]{1,4}(?:[:.,/][0-9]{1,4}){0,2}%?|[0-9]{4}-[0-9]{2}-[0-9]{2})$"
 
 
 def luhn_valid(digits: Column) -> Column:
@@ -86,11 +89,13 @@ def pattern_spans(text: Column, kind: str) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Possible secrets with ``traits``: the labelers' votes, then length and digit share."""
+    """Possible secrets with ``traits``: the labelers' votes, whether the value is no ordinary
+    one, then its length and digit share."""
 
     def judged(s: Column) -> Column:
         value, before = s["value"], s["before"]
         votes = [F.when((value if name == "shape" else before).rlike(p), "1").otherwise("0") for name, p in LABELERS.items()]
+        votes.append(F.when(value.rlike(ORDINARY), "0").otherwise("1"))
         size = F.length(value)
         digits = F.length(F.regexp_replace(value, "[^0-9]+", ""))
         length = F.when(size < 20, "0").when(size < 32, "1").otherwise("2")
@@ -135,32 +140,41 @@ def fit_label_model(counts: dict[str, int], rounds: int = 100) -> LabelModel:
     return model
 
 
-def train_span_classifier(counts: dict[str, int]) -> set[str]:
-    """Traits that a naive Bayes classifier, trained on the label model's beliefs, calls secret."""
+def train_span_classifier(counts: dict[str, int], steps: int = 50) -> set[str]:
+    """Traits that a logistic classifier calls secret.
+
+    It learns the label model's beliefs, and that ordinary values are no secrets. Each kind
+    of candidate weighs as the logarithm of its count, so none drowns a rare one.
+    """
+    if not counts:
+        return set()
     n = len(LABELERS)
     votes: dict[str, int] = {}
     for traits, c in counts.items():
-        votes[traits[:n]] = votes.get(traits[:n], 0) + c
+        if traits[n] == "1":
+            votes[traits[:n]] = votes.get(traits[:n], 0) + c
     model = fit_label_model(votes)
-    weights = {t: (c * model.belief(t[:n]), c) for t, c in counts.items()}
-
-    def log_ratio(chosen: Iterable[str], values: int) -> float:
-        own = [weights[t] for t in chosen]
-        yes, no = sum(y for y, _ in own), sum(c - y for y, c in own)
-        return math.log((yes + 1) / (all_yes + values)) - math.log((no + 1) / (all_no + values))
-
-    all_yes = sum(y for y, _ in weights.values())
-    all_no = sum(counts.values()) - all_yes
-    prior = math.log((all_yes + 1) / (all_no + 1))
-    score = {t: prior + sum(log_ratio((u for u in counts if u[i] == t[i]), 2 if i < n else 3) for i in range(len(t))) for t in counts}
-    # Where nearly all candidates are secrets of one kind, the classifier has too little else to
-    # compare a rare kind with; there the label model's belief in its votes counts.
-    return {t for t, s in score.items() if s > 0 or model.belief(t[:n]) > 0.5}
+    kinds = sorted(counts)
+    belief = np.array([model.belief(t[:n]) if t[n] == "1" else 0.0 for t in kinds])
+    weight = np.log1p([counts[t] for t in kinds])
+    values = np.array([[int(v) for v in t] for t in kinds])
+    # Votes as they are; of each other trait, whether it has its lowest or highest value.
+    facts = np.column_stack([np.ones(len(kinds)), values[:, : n + 1], values[:, n + 1 :] == 0, values[:, n + 1 :] == 2]).astype(float)
+    factors = np.zeros(facts.shape[1])
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-facts @ factors))
+        slope = facts.T @ (weight * (belief - p)) - 0.01 * factors
+        bend = (facts.T * (weight * p * (1 - p))) @ facts + 0.01 * np.eye(len(factors))
+        step = np.linalg.solve(bend, slope)
+        # Full steps may overshoot where the kinds are far apart.
+        factors += step / max(1.0, np.abs(step).max())
+    return {t for t, s in zip(kinds, facts @ factors, strict=True) if s > 0}
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``base_spans`` (checked patterns) and ``spans`` (with secrets), both arrays of
-    ``kind``, ``start``, ``end`` in code points, ordered by kind, then start."""
+    ``kind``, ``start``, ``end`` in code points, ordered by kind, then start. They replace
+    columns of these names."""
     text = F.coalesce(F.col("text"), F.lit(""))
     seen = docs.select(F.explode(candidates(text)["traits"]).alias("traits")).groupBy("traits").count()
     secret = sorted(train_span_classifier({r["traits"]: r["count"] for r in seen.collect()}))
@@ -189,7 +203,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
     rest = lambda done: F.concat(done["text"], F.substr(F.col("text"), (done["at"] + 1).cast("int")))
     masked = F.when(F.size("spans") > 0, F.aggregate(in_order, start, step, rest)).otherwise(F.col("text"))
-    return find_personal_data(docs).withColumn("text", masked).select(docs.columns)
+    found = find_personal_data(whole_rows(docs, "text"))
+    return found.select(*[masked.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def span_text(spans: Column) -> Column:

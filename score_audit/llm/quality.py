@@ -8,7 +8,7 @@ noisy histograms, so each comparison needs a minimum length and counts as passed
 Defined cases: a NULL or blank text has no words and fails the base rule; a NULL language
 is a language of its own; a language with little text has no reference and its documents
 are judged by the base rule alone; repeated rows are judged alike. All input columns are
-kept; the added ones replace columns of the same name.
+kept; the added ones replace columns of the same name (``keep_good`` replaces none).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from score_audit.llm.text import let, ngram_hashes, words
+from score_audit.llm.text import let, ngram_hashes, whole_rows, words
 from score_audit.sources.storage import materialize
 
 REPEAT_WINDOW = 5
@@ -158,10 +158,13 @@ def language_references(docs: DataFrame, rules: QualityRules) -> DataFrame:
     return common.join(classes, common["lang"].eqNullSafe(classes["lang"]), "inner").drop(classes["lang"])
 
 
+RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept")
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add the counts, both distances and ``kept`` to every document."""
     references = materialize(language_references(docs, rules), "language-references").withColumnRenamed("lang", "_lang")
-    judged = base_counts(docs, rules).join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    judged = base_counts(whole_rows(docs, "text", "lang"), rules).join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     judged = judged.withColumns(
         {
             "class_distance": F.when(
@@ -178,6 +181,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     usual = (F.coalesce("class_distance", F.lit(0.0)) <= rules.max_class_distance) & (
         F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance
     )
-    return judged.withColumn("kept", ~F.col("base_failed") & usual).drop(
-        "_words", "_lang", "common", "common_reference", "class_reference"
-    )
+    judged = judged.withColumn("kept", ~F.col("base_failed") & usual)
+    return judged.select(*[F.col("document")[c].alias(c) for c in docs.columns if c not in RESULTS], *RESULTS)
+
+
+def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The documents that pass the rules, with all their columns as they are."""
+    return judge_quality(whole_rows(docs, "text", "lang"), rules).where("kept").select("document.*")

@@ -12,7 +12,8 @@ link for each fingerprint that joins a group, never all pairs.
 
 Defined cases: texts without words (NULL, empty, blank) have fingerprint 0 and are linked
 like any other; texts shorter than a shingle are one shingle; repeated rows share a group;
-rows without a document id get a fingerprint but never name a group.
+rows without a document id name a group only if all of it has none; rows that share an id
+but not their text are documents of their own.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 
 from score_audit.llm.components import connected_components
 from score_audit.llm.sequences import gather
+from score_audit.llm.text import whole_rows
+from score_audit.operators.joins import MAX_BROADCAST_KEYS
 from score_audit.sources.storage import materialize
 
 SHINGLE_WORDS = 3
@@ -35,6 +38,8 @@ MAX_BITS = 2
 SEED = 42
 # Node pairs walked at once; more wait on a stack, so memory stays bounded.
 FRONTIER = 1 << 20
+# Fingerprints whose tries one task joins.
+TASK_CODES = 1 << 20
 
 
 def fingerprint(text: bytes, n: int = SHINGLE_WORDS) -> int:
@@ -52,16 +57,21 @@ def fingerprint(text: bytes, n: int = SHINGLE_WORDS) -> int:
     return sum(1 << i for i in np.flatnonzero(2 * ones > len(hashes)).tolist())
 
 
+def identified(rows: DataFrame, *columns: str) -> DataFrame:
+    """``doc_id`` and ``text_hash``, which tell documents apart, and other columns."""
+    return rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), *columns)
+
+
 def fingerprints(docs: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed number) of every document."""
+    """``doc_id``, ``text_hash`` and ``bits`` (the fingerprint as a signed number) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pc.cast(batch["text"], pa.binary())
             bits = np.array([fingerprint(t.as_py() or b"", n) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(bits)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(bits)], ["doc_id", "text_hash", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, bits bigint")
+    return identified(docs, "text").mapInArrow(run, "doc_id bigint, text_hash bigint, bits bigint")
 
 
 def trie_pairs(codes: np.ndarray, shared: int, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -109,14 +119,14 @@ def trie_pairs(codes: np.ndarray, shared: int, budget: int) -> Iterator[tuple[np
 
 
 def near_links(codes: DataFrame, budget: int) -> DataFrame:
-    """Links between the ``node`` ids of distinct ``bits`` that differ in at most ``budget``
-    bits: enough of them to connect every group, at most one per code and block."""
+    """Links between distinct ``bits`` that differ in at most ``budget`` bits: enough of them to
+    connect every group, at most one per code and block."""
     blocks = budget + 1
     width = 64 // blocks
     turned = lambda k: F.shiftleft("bits", k * width).bitwiseOR(F.shiftrightunsigned("bits", 64 - k * width)) if k else F.col("bits")
     # Each code once per block, turned so that the block leads.
-    dealt = codes.select("node", F.posexplode(F.array(*[turned(k) for k in range(blocks)])).alias("block", "code"))
-    dealt = dealt.repartition("block", F.shiftrightunsigned("code", 64 - width))
+    dealt = codes.select(F.col("bits").alias("node"), F.posexplode(F.array(*[turned(k) for k in range(blocks)])).alias("block", "code"))
+    dealt = dealt.repartition(codes.count() * blocks // TASK_CODES + 1, "block", F.shiftrightunsigned("code", 64 - width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = gather(batches)
@@ -156,24 +166,36 @@ def join_groups(group: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``bits`` and ``component_id``, the smallest id reachable over links."""
+    """``doc_id``, ``text_hash``, ``bits`` and, of the document with the smallest id reachable
+    over links, ``component_id`` and ``component_hash``."""
     marked = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    codes = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"), "codes")
-    groups = connected_components(near_links(codes, max_bits), "left", "right")
-    named = codes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(named, "bits", "left").select("doc_id", "bits", "component_id")
+    first = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_hash")
+    codes = materialize(marked.groupBy("bits").agg(F.min(first).alias("first")), "codes")
+    links = connected_components(near_links(codes, max_bits), "left", "right").withColumnRenamed("node", "bits")
+    linked = codes.join(links, "bits", "left").select("bits", "first", F.coalesce("component", "bits").alias("component"))
+    named = linked.drop("first").join(linked.groupBy("component").agg(F.min("first").alias("first")), "component")
+    named = named.select("bits", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("component_hash"))
+    return marked.join(named, "bits").select("doc_id", "text_hash", "bits", "component_id", "component_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest id of every group, with all its columns.
 
-    Of rows that repeat a document id one stays; rows without an id cannot be told apart
-    and stay.
+    Of rows that repeat a document one stays.
     """
+    key = ["doc_id", "text_hash"]
     groups = materialize(near_duplicate_groups(docs, shingle_words, max_bits), "groups")
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    again = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    if not again.isEmpty():
-        kept = kept.join(again, "doc_id", "left_anti").unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.select(docs.columns)
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("component_hash"))
+    gone = materialize(groups.where(~stays).select(key).distinct(), "gone")
+    repeated = materialize(groups.where(stays).groupBy(key).count().where("count > 1").select(key), "repeated")
+    rows = identified(whole_rows(docs, "doc_id", "text"), "document")
+
+    def having(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        keys = keys.toDF("key_id", "key_hash")
+        same = F.col("doc_id").eqNullSafe(F.col("key_id")) & (F.col("text_hash") == F.col("key_hash"))
+        return rows.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, same, how)
+
+    kept = having(rows, gone, "left_anti")
+    if not repeated.isEmpty():
+        kept = having(kept, repeated, "left_anti").unionByName(having(kept, repeated, "left_semi").dropDuplicates(key))
+    return kept.select("document.*")

@@ -34,7 +34,7 @@ BATCH_BYTES = 8 << 20
 def deal_documents(docs: DataFrame, size: int) -> DataFrame:
     """Documents with a ``batch`` number, in batches of about ``BATCH_BYTES``."""
     batches = size // BATCH_BYTES + 1
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)))
 
 
 class WordWindows:
@@ -111,7 +111,7 @@ def remove_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
         return pa.table({"doc_id": table["doc_id"], "n_words": flat(counts), "n_removed": flat(removed), "kept": pa.array(kept, pa.binary())})
 
     sent = dealt.groupBy("batch").applyInArrow(send, "window bigint, batch bigint, several boolean")
-    replies = sent.repartition("window").mapInArrow(resolve, "batch bigint, window bigint")
+    replies = sent.repartition(size // BATCH_BYTES + 1, "window").mapInArrow(resolve, "batch bigint, window bigint")
     out = "doc_id bigint, n_words bigint, n_removed bigint, kept binary"
     return dealt.groupBy("batch").cogroup(replies.groupBy("batch")).applyInArrow(remove, out)
 

@@ -83,12 +83,6 @@ class SuffixIndex:
         self.levels.append((keys, ids))
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges, one after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
-
-
 class ByteAnchors:
     """Anchors of a range of documents and the windows that chose each."""
 
@@ -112,11 +106,6 @@ def in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = np.r_[0, np.cumsum(sizes)].astype(np.int64)
-    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
-
-
 def settle(stretches: pa.ChunkedArray, ids: np.ndarray, length: int) -> np.ndarray:
     """For each stretch, a mask of its strings that also stand in a smaller id."""
     distinct = stretches.combine_chunks().dictionary_encode()
@@ -133,8 +122,8 @@ def settle(stretches: pa.ChunkedArray, ids: np.ndarray, length: int) -> np.ndarr
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         some = order[a:b]
         if len(some):
-            repeated = index.add(suffixes[ranges(bounds[some], strings[some])], np.repeat(least[some], strings[some]))
-            bits = repeated.astype(np.uint64) << ranges(np.zeros(len(some), np.int64), strings[some]).astype(np.uint64)
+            repeated = index.add(suffixes[seq.ranges(bounds[some], strings[some])], np.repeat(least[some], strings[some]))
+            bits = repeated.astype(np.uint64) << seq.ranges(np.zeros(len(some), np.int64), strings[some]).astype(np.uint64)
             masks[some] = np.bitwise_or.reduceat(bits, np.cumsum(strings[some]) - strings[some])
     whole = (np.uint64(1) << strings.astype(np.uint64)) - np.uint64(1)
     return np.where(ids > least[code], whole[code], masks[code])
@@ -172,7 +161,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataF
             first, sizes = part.first[some], part.count[some] + length - 1
             doc = documents + np.searchsorted(part.bounds, first, "right") - 1
             anchor = (part.anchors[some] | seq.POSITION).view(np.int64)
-            stretches = binary_array(part.data[ranges(first, sizes)], sizes)
+            stretches = seq.binary_array(part.data[seq.ranges(first, sizes)], sizes)
             parts.append(pa.table({"anchor": anchor, "batch": np.full(len(some), batch), "place": seen + some, "doc_id": ids[doc], "stretch": stretches}))
             seen, documents = seen + len(part.anchors), documents + len(part.bounds) - 1
         return pa.concat_tables(parts)

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words are runs of anything but the space and the five ASCII line and tab characters.
 WHITE = r"[\x20\x09-\x0D]"
 
 
+def whole_rows(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """All of each row as one column ``document``, and the columns to work on.
+
+    Whatever columns the rows have, none can clash with those that are added.
+    """
+    return docs.select(F.struct("*").alias("document"), *columns)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` worked out once.
 

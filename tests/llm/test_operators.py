@@ -90,8 +90,15 @@ def test_assigned_secrets_of_any_form_are_masked(spark):
 
 @pytest.mark.parametrize("others", [0, 50, 3000])
 def test_a_rare_kind_of_secret_is_found_among_many_of_another(others):
-    found = pii.train_span_classifier({"11121": 1000, "00002": others, "01100": 1})
-    assert {"11121", "01100"} <= found and (not others or "00002" not in found)
+    found = pii.train_span_classifier({"111121": 1000, "000102": others, "011100": 1, "011000": others})
+    assert {"111121", "011100"} <= found and (not others or not {"000102", "011000"} & found)
+
+
+def test_ordinary_words_are_no_secrets(spark):
+    # Made-up sentences and a made-up key.
+    text = "Password: required field. key: value, Session: Monday, token = 12, Secret: don't, session: 10:30 api_key = \"{}\""
+    df = spark.createDataFrame([(1, text.format("sk-a8f3kd02mfls93kd"))], "doc_id bigint, text string")
+    assert pii.mask_personal_data(df).first().text == text.format("<secret>")
 
 
 def test_short_word_lists_are_not_kept(spark):
@@ -128,7 +135,8 @@ def test_quality_counts(docs, rows):
 def test_mix_meets_targets(docs, rows):
     sizes = mixing.document_sizes(docs)
     mixed = mixing.mix(sizes).collect()
-    assert sorted(map(tuple, mixed)) == sorted(map(tuple, mixing.mix(sizes.repartition(3)).collect())) or any(r.source is None for r in mixed)
+    ordered = lambda found: sorted(map(tuple, found), key=repr)
+    assert ordered(mixed) == ordered(mixing.mix(sizes.repartition(3)).collect())
     assert math.isclose(sum({r.source: r.target for r in mixed}.values()), sum(len(split(t)) for _, t, *_ in rows))
     for source in {r.source for r in mixed}:
         own = [r for r in mixed if r.source == source]
@@ -148,17 +156,22 @@ def test_packing_round_trip(docs, rows):
         assert p.offset == used.get(p.sequence_id, 0)
         used[p.sequence_id] = p.offset + p.length
         steps.setdefault(p.step_group, {})[p.sequence_id] = p.sequence_size
-    assert all(used[w] <= sizes[w] for w in used) and sum(sizes.values()) - sum(used.values()) < 4096
+    # Only one window of a packing group is padded.
+    assert sum(used[w] < sizes[w] for w in used) <= 1 and all(used[w] <= sizes[w] for w in used)
     assert len(set(sizes.values())) > 1 and set(sizes.values()) <= {512, 1024, 2048, 4096}
     assert all(len(set(s.values())) == 1 and sum(s.values()) <= 64 * 4096 for s in steps.values())
 
 
 def test_windows_have_the_size_of_their_tier():
-    lengths = np.array([4096, 3000, 1500, 900, 700, 300, 200, 100])
-    window, offset, sizes = packing.fill_windows(lengths)
-    assert sizes.tolist() == [4096, 4096, 2048, 1024]
-    # Shorter pieces fill the tightest gaps of longer windows.
-    assert window.tolist() == [0, 1, 2, 1, 3, 3, 2, 1] and offset.tolist() == [0, 0, 0, 3000, 0, 700, 1500, 3900]
+    parts, sizes = packing.fill_windows(np.array([4096, 3000, 1500, 900, 700, 300, 200]))
+    assert sizes.tolist() == [4096, 4096, 2048, 4096]
+    # Shorter pieces fill the gaps of longer windows; what none fits is filled by cutting one.
+    assert parts.tolist() == [
+        [0, 0, 4096, 0, 0],
+        [1, 0, 3000, 1, 0], [3, 0, 900, 1, 3000], [2, 0, 196, 1, 3900],
+        [2, 196, 1304, 2, 0], [4, 0, 700, 2, 1304], [5, 0, 44, 2, 2004],
+        [5, 44, 256, 3, 0], [6, 0, 200, 3, 256],
+    ]
 
 
 def test_language_model_counts(docs, rows):
@@ -237,3 +250,19 @@ def test_missing_and_repeated_ids_do_not_stop_anything(docs):
         assert f(odd).count() == n, f
     assert 0 < simhash.drop_near_duplicates(odd).count() < n and mixing.mix_documents(odd).count() > 0
     assert packing.pack_documents(odd, jobs.tokenizer_path()).where("start = 0").count() == n
+
+
+def test_stages_return_clashing_columns_unchanged(docs):
+    names = "kept n_words common common_reference class_reference _words document spans base_spans bits text_hash key_id again size taken_size _id _lang".split()
+    odd = docs.withColumns({name: F.concat(F.lit(f"{name} "), F.coalesce("doc_id", F.lit(0))) for name in names})
+    for stage in (quality.keep_good, simhash.drop_near_duplicates, pii.mask_personal_data, mixing.mix_documents):
+        got = stage(odd)
+        assert got.columns == odd.columns and got.count() > 0, stage
+        assert all(r[name] == f"{name} {r.doc_id}" for r in got.collect() for name in names), stage
+
+
+def test_different_texts_with_one_id_stay(spark):
+    # Invented texts; the second document of id 5 is a copy of the one of id 3.
+    texts = [(5, "one two three four five six"), (5, "seven eight nine ten"), (3, "seven eight nine ten"), (None, "eleven twelve"), (None, "eleven twelve")]
+    df = spark.createDataFrame(texts, "doc_id bigint, text string")
+    assert sorted(simhash.drop_near_duplicates(df).collect(), key=repr) == sorted([texts[0], texts[2], texts[3]], key=repr)

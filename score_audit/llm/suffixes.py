@@ -9,14 +9,18 @@ once and take no part in what follows, so no group of copies is a hot key.
 
 1. A count-min sketch over the other documents tells which anchors may occur twice (see
    ``sketches``); only stretches around these can matter, usually a small part of the text.
-2. Stretches are dealt to tasks by anchor, so equal strings always meet. Copies of a whole
+2. Documents are dealt into batches. Each batch sends every such stretch once, for the
+   smallest id that has it; for all others it is a repeat. So a passage that a third of all
+   documents share sends one row a batch.
+3. Stretches are dealt to tasks by anchor, so equal strings always meet. Copies of a whole
    stretch are settled at once: all but the one with the smallest id are repeats.
-3. The others enter an index in the order of their ids, batch by batch. A new batch gets a
+4. The others enter an index in the order of their ids, batch by batch. A new batch gets a
    suffix array, is matched with itself and with each level of the index, and becomes a
    level; levels of like size merge, so there are only logarithmically many.
-4. Documents get their repeated strings back and drop the bytes these cover.
+5. Documents get their repeated strings back and drop the bytes these cover.
 
-Suffixes are ordered by their first ``length`` bytes, all that a match needs. Defined cases:
+Suffixes are ordered by their first ``length`` bytes, all that a match needs; stretches of one
+batch are told apart by 64-bit hashes. Defined cases:
 NULL and empty texts have no bytes; documents without an id come last; rows that share an id
 are one source, not repeats of each other.
 """
@@ -40,6 +44,8 @@ from score_audit.sources.storage import materialize
 MATCH_BYTES = 50
 # Shorter anchors repeat by chance in ordinary text; longer ones are more numerous.
 ANCHOR_BYTES = 20
+# A stretch has a string for each place of its anchor, and one bit of 64 for each.
+MAX_MATCH_BYTES = ANCHOR_BYTES + 63
 # Suffixes that enter the index together.
 BATCH_SUFFIXES = 1 << 16
 # Text per index: tasks hold the suffixes of a small share of the documents.
@@ -87,13 +93,22 @@ class ByteAnchors:
     """Anchors of a range of documents and the windows that chose each."""
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, length: int):
-        self.data, self.bounds = data, bounds
+        self.data, self.bounds, self.length = data, bounds, length
+        self.codes = seq.BYTE_CODES[data]
         windows = seq.window_starts(bounds, length)
-        anchors = seq.window_anchors(seq.BYTE_CODES[data], windows, length, ANCHOR_BYTES)
+        anchors = seq.window_anchors(self.codes, windows, length, ANCHOR_BYTES)
         runs = seq.anchor_runs(anchors)
         self.anchors, self.first = anchors[runs], windows[runs]
         self.count = np.diff(np.r_[runs, len(windows)])
 
+    def hashes(self, some: np.ndarray) -> np.ndarray:
+        """Hashes of the chosen stretches, as signed numbers."""
+        first = self.first[some]
+        return seq.span_hashes(self.codes, first, first + self.count[some] + self.length - 1).view(np.int64)
+
+    def documents(self, some: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, self.first[some], "right") - 1
+
 
 def byte_anchors(texts: pa.Array, length: int) -> Iterator[ByteAnchors]:
     data, bounds = seq.text_bytes(texts)
@@ -101,9 +116,13 @@ def byte_anchors(texts: pa.Array, length: int) -> Iterator[ByteAnchors]:
         yield ByteAnchors(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], length)
 
 
-def in_order(table: pa.Table) -> pa.Table:
-    """A batch's documents in an order that both passes over it share."""
-    return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+def sent_once(table: pa.Table) -> pa.Table:
+    """One row per stretch, for the smallest id that has it; ``shared`` if others have it too."""
+    ids, hashes = table["doc_id"].to_numpy(), table["hash"].to_numpy()
+    order = np.lexsort((ids, hashes))
+    first = np.flatnonzero(np.r_[True, hashes[order[1:]] != hashes[order[:-1]]]) if len(order) else order
+    last = np.r_[first[1:], len(order)] - 1
+    return table.take(pa.array(order[first])).append_column("shared", pa.array(ids[order[first]] < ids[order[last]]))
 
 
 def settle(stretches: pa.ChunkedArray, ids: np.ndarray, length: int) -> np.ndarray:
@@ -144,6 +163,8 @@ def split_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the
     other bytes) of every document."""
+    if not ANCHOR_BYTES <= length <= MAX_MATCH_BYTES:
+        raise ValueError(f"length must be between {ANCHOR_BYTES} and {MAX_MATCH_BYTES} bytes")
     copies, docs = split_copies(docs)
     size = text_size(docs)
     sampled = lambda texts: (part.anchors for part in byte_anchors(texts, length))
@@ -152,40 +173,45 @@ def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataF
     dealt = deal_documents(docs, size)
 
     def send(table: pa.Table) -> pa.Table:
-        table = in_order(table)
         ids = pc.fill_null(table["doc_id"], NO_ID).to_numpy()
-        batch, seen, documents = table["batch"][0].as_py(), 0, 0
-        parts = []
+        documents, parts = 0, []
         for part in byte_anchors(table["text"], length):
             some = np.flatnonzero(repeats.value.may_repeat(part.anchors))
             first, sizes = part.first[some], part.count[some] + length - 1
-            doc = documents + np.searchsorted(part.bounds, first, "right") - 1
-            anchor = (part.anchors[some] | seq.POSITION).view(np.int64)
             stretches = seq.binary_array(part.data[seq.ranges(first, sizes)], sizes)
-            parts.append(pa.table({"anchor": anchor, "batch": np.full(len(some), batch), "place": seen + some, "doc_id": ids[doc], "stretch": stretches}))
-            seen, documents = seen + len(part.anchors), documents + len(part.bounds) - 1
-        return pa.concat_tables(parts)
+            anchor = (part.anchors[some] | seq.POSITION).view(np.int64)
+            own = ids[documents + part.documents(some)]
+            parts.append(pa.table({"anchor": anchor, "hash": part.hashes(some), "doc_id": own, "stretch": stretches}))
+            documents += len(part.bounds) - 1
+        sent = sent_once(pa.concat_tables(parts))
+        return sent.append_column("batch", pa.array(np.full(len(sent), table["batch"][0].as_py())))
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = seq.gather(batches)
         if not table:
             return
         masks = settle(table["stretch"], table["doc_id"].to_numpy(), length)
-        some = np.flatnonzero(masks)
-        columns = [table["batch"].to_numpy()[some], table["place"].to_numpy()[some], masks[some].view(np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["batch", "place", "mask"])
+        some = np.flatnonzero((masks > 0) | table["shared"].to_numpy())
+        columns = [*(table[c].to_numpy()[some] for c in ("batch", "hash", "doc_id")), masks[some].view(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["batch", "hash", "doc_id", "mask"])
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
-        table, replies = in_order(table), replies.sort_by("place")
-        place, mask = replies["place"].to_numpy(), replies["mask"].to_numpy().view(np.uint64)
-        seen, rows = 0, []
+        ids = pc.fill_null(table["doc_id"], NO_ID).to_numpy()
+        replies = replies.sort_by("hash")
+        hashes, least = replies["hash"].to_numpy(), replies["doc_id"].to_numpy()
+        masks = replies["mask"].to_numpy().view(np.uint64)
+        documents, rows = 0, []
         for part in byte_anchors(table["text"], length):
-            a, b = np.searchsorted(place, [seen, seen + len(part.anchors)])
-            own = place[a:b] - seen
-            bits = np.unpackbits(mask[a:b].astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+            some = np.flatnonzero(repeats.value.may_repeat(part.anchors))
+            hashed = part.hashes(some)
+            known = seq.contains(hashes, hashed)
+            some, at = some[known], np.searchsorted(hashes, hashed[known])
+            whole = (np.uint64(1) << part.count[some].astype(np.uint64)) - np.uint64(1)
+            mask = np.where(ids[documents + part.documents(some)] > least[at], whole, masks[at])
+            bits = np.unpackbits(mask.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
             at, k = np.nonzero(bits)
-            gone = covered(len(part.data), part.first[own[at]] + k, length)
-            seen += len(part.anchors)
+            gone = covered(len(part.data), part.first[some[at]] + k, length)
+            documents += len(part.bounds) - 1
             for lo, hi in zip(part.bounds[:-1], part.bounds[1:], strict=True):
                 g = gone[lo:hi]
                 spans = int(np.count_nonzero(g[1:] & ~g[:-1])) + int(len(g) > 0 and g[0])
@@ -194,8 +220,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataF
         names = ("n_bytes", "n_removed", "n_spans")
         return pa.table({"doc_id": table["doc_id"], **{n: pa.array(c, pa.int64()) for n, c in zip(names, columns, strict=False)}, "kept": pa.array(columns[3], pa.binary())})
 
-    sent = dealt.groupBy("batch").applyInArrow(send, "anchor bigint, batch bigint, place bigint, doc_id bigint, stretch binary")
-    replies = sent.repartition(size // PART_BYTES + 1, "anchor").mapInArrow(resolve, "batch bigint, place bigint, mask bigint")
+    sent = dealt.groupBy("batch").applyInArrow(send, "anchor bigint, hash bigint, doc_id bigint, stretch binary, shared boolean, batch bigint")
+    replies = sent.repartition(size // PART_BYTES + 1, "anchor").mapInArrow(resolve, "batch bigint, hash bigint, doc_id bigint, mask bigint")
     out = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     left = dealt.groupBy("batch").cogroup(replies.groupBy("batch")).applyInArrow(remove, out)
     n, whole = F.octet_length("text").cast("long"), F.octet_length("text") >= length

@@ -38,8 +38,10 @@ MIN_COUNT = 30
 CONTAINED_PERCENT = 80
 TOP = 2000
 # Text whose phrases a task counts at once, and text per summary.
-BATCH_BYTES = 8 << 20
-PART_BYTES = 64 << 20
+BATCH_BYTES = 2 << 20
+PART_BYTES = 16 << 20
+# Counters in a row, small enough that a task can hold some thousand rows.
+ROW_COUNTERS = 1 << 10
 # The filter: bits for each surviving phrase, and at most 256 MB in all.
 FILTER_BITS, MAX_FILTER_BITS = 24, 1 << 31
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])
@@ -116,15 +118,17 @@ class Summary:
         self.capacity, self.threshold, self.lost = capacity, threshold, 0
         self.keys, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.size = 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self.waiting.append((keys, counts))
-        if sum(len(k) for k, _ in self.waiting) > self.capacity:
+        self.size += len(keys)
+        if self.size > self.capacity:
             self.merge()
 
     def merge(self) -> None:
         keys, counts = (np.concatenate(x) for x in zip((self.keys, self.counts), *self.waiting, strict=True))
-        self.waiting = []
+        self.waiting, self.size = [], 0
         self.keys, at = np.unique(keys, return_inverse=True)
         self.counts = np.bincount(at, counts, len(self.keys)).astype(np.int64)
         if len(self.keys) > self.capacity:
@@ -151,12 +155,14 @@ def surviving_keys(texts: DataFrame, parts: int, capacity: int, min_count: int,
                 part, key = split_hash(phrases.hashes, parts)
                 placed, counts = np.unique(part << np.uint64(32) | key, return_counts=True)
                 part, key = (placed >> np.uint64(32)).astype(np.int64), placed.astype("<u4")
-                edges = np.r_[np.flatnonzero(np.r_[True, part[1:] != part[:-1]]), len(part)] if len(part) else [0]
+                first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else part
+                # Places in rows count from the start of each part.
+                place = np.arange(len(part)) - np.repeat(first, np.diff(np.r_[first, len(part)]))
+                edges = np.r_[np.flatnonzero(place % ROW_COUNTERS == 0), len(part)]
                 # More uses than required tell nothing more, and none weighs a summary down.
                 counts = np.minimum(counts, min_count).astype("<u4")
-                for a, b in zip(edges[:-1], edges[1:], strict=True):
-                    columns = [pa.array([part[a]]), *(pa.array([x[a:b].tobytes()], pa.binary()) for x in (key, counts))]
-                    yield pa.RecordBatch.from_arrays(columns, ["part", "keys", "counts"])
+                packed = [seq.binary_array(x.view(np.uint8), 4 * np.diff(edges)) for x in (key, counts)]
+                yield pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]]), *packed], ["part", "keys", "counts"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries: dict[int, Summary] = {}

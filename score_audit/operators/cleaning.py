@@ -48,14 +48,15 @@ def with_reason(df: DataFrame, roles: Roles = DEFAULT_ROLES, reason_col: str = "
     return df.withColumn(reason_col, validation_reason(F.col(roles.label), F.col(roles.score)))
 
 
-def dedupe_deliveries(df: DataFrame, key: str = "txn_id", arrival: str = "ingest_ts") -> DataFrame:
+def dedupe_deliveries(df: DataFrame, key: str = "txn_id", arrival: str = "ingest_ts", nulls_last: bool = False) -> DataFrame:
     """One row per key: the earliest delivery, all columns unchanged.
 
     ``min`` over a struct led by the arrival time picks the earliest copy (ties broken by
     the remaining columns, so the result is repeatable) with partial aggregation, so
-    copies are combined before the shuffle.
+    copies are combined before the shuffle. ``nulls_last`` prefers copies that have a value.
     """
-    others = [c for c in df.columns if c not in (key, arrival)]
-    first = F.min(F.struct(F.col(arrival), *[F.col(c) for c in others])).alias("_sa_first")
+    ranked = [arrival, *[c for c in df.columns if c not in (key, arrival)]]
+    missing = lambda i, c: [F.col(c).isNull().alias(f"_sa_missing_{i}")] if nulls_last else []
+    first = F.min(F.struct(*[x for i, c in enumerate(ranked) for x in (*missing(i, c), F.col(c))])).alias("_sa_first")
     picked = df.groupBy(key).agg(first)
     return picked.select(*[F.col(key) if c == key else F.col(f"_sa_first.{c}").alias(c) for c in df.columns])

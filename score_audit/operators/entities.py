@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from score_audit.functions.outcomes import ERROR_KINDS, OUTCOMES, count_kind
 from score_audit.functions.timeline import days_since_epoch
 from score_audit.operators.joins import keep_matching
-from score_audit.operators.ordering import global_positions, sequence_within
+from score_audit.operators.ordering import global_positions, sequence_over_time, sequence_within
 from score_audit.operators.outcomes import KIND
 from score_audit.roles import DEFAULT_ROLES, Roles, orderable_columns
 
@@ -69,9 +69,7 @@ def error_histories(
     rows = classified.filter(F.col(roles.entity).isNotNull())
     users = rows.filter(F.col(KIND).isin(*kinds)).select(roles.entity)
     wanted = keep_matching(rows, users, [roles.entity]).select(*rows.columns)
-    return sequence_within(
-        wanted, [roles.entity], roles.history_order(orderable_columns(rows)), seq_col=seq_col, keys_present=True, name="error_histories"
-    )
+    return sequence_over_time(wanted, roles.entity, roles.time, roles.history_order(orderable_columns(rows)), seq_col)
 
 
 def entity_rows(df: DataFrame, roles: Roles, entity_id: str) -> DataFrame:
@@ -136,14 +134,8 @@ def history_segments(df: DataFrame, roles: Roles = DEFAULT_ROLES, qualify_kinds:
     # rows tying on time and order keys are ordered by amount, then label.
     keep = list(dict.fromkeys([roles.entity, roles.time, *roles.order_keys, roles.amount, roles.label]))
     rows = rows.filter(F.col(roles.time).isNotNull()).select(*keep)
-    numbered = sequence_within(
-        rows,
-        [roles.entity],
-        roles.history_order([roles.amount, roles.label]),
-        next_cols=[roles.time, roles.amount],
-        keys_present=True,
-        name="history_segments",
-    )
+    order = roles.history_order([roles.amount, roles.label])
+    numbered = sequence_over_time(rows, roles.entity, roles.time, order, next_cols=[roles.time, roles.amount])
     start, end = F.col(roles.time), F.col(f"next_{roles.time}")
     label = F.col(roles.label)
     segments = numbered.filter(start.isNotNull() & end.isNotNull() & label.isin(0, 1))

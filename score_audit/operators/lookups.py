@@ -17,7 +17,7 @@ from score_audit.functions.outcomes import score_missing
 from score_audit.functions.text import requested_kinds
 from score_audit.operators.entities import history_segments
 from score_audit.operators.joins import keep_matching
-from score_audit.operators.ordering import sequence_within
+from score_audit.operators.ordering import sequence_over_time, sequence_within
 from score_audit.operators.outcomes import KIND, classify_outcomes, highlight_errors
 from score_audit.roles import DEFAULT_ROLES, Roles, orderable_columns
 from score_audit.sources.storage import materialize
@@ -122,7 +122,7 @@ def lookup_history_review(lookups: DataFrame, payments: DataFrame, roles: Roles
     Histories are numbered once per user of a qualifying request, then matched to that user's requests.
     """
     qualifying, rows = qualifying_histories(lookups, payments, roles)
-    numbered = sequence_within(rows, [roles.entity], roles.history_order(orderable_columns(rows)), keys_present=True, name="lookup_history")
+    numbered = sequence_over_time(rows, roles.entity, roles.time, roles.history_order(orderable_columns(rows)))
     matched = numbered.join(qualifying, numbered[roles.entity] == qualifying["_sa_req_user"])
     classified = highlight_errors(classify_outcomes(matched, roles, F.col("_sa_t")))
     return classified.select(

@@ -1,8 +1,11 @@
 """Numbering rows in order within groups, without putting a whole group in one task.
 
 ``Window.partitionBy(g).orderBy(...)`` sends every row of a group to one task; one
-account holding a third of all payments would then be sorted by a single core. Here the
-rows are instead sorted globally (range partitioning, which Spark balances by sampling,
+account holding a third of all payments would then be sorted by a single core.
+
+``sequence_over_time`` numbers rows ordered by time: within each hour of a group, so that
+rows are shuffled once and a large group spreads over its hours, and adds how many rows the
+group has in earlier hours. ``sequence_within`` takes any order. Its rows are sorted globally (range partitioning, which Spark balances by sampling,
 so a hot group spreads over many partitions), their partition and position are fixed by
 writing them once, and each (group, partition) chunk gets its offset from a small table
 of chunk sizes. The only windows run over that chunk table, or over one chunk.
@@ -15,10 +18,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from score_audit.functions.timeline import days_since_epoch
 from score_audit.sources.storage import materialize
 
 _PART = "_sa_part"
 _POS = "_sa_pos"
+_HOUR = "_sa_hour"
+# Rows without a time come after all others.
+_NO_TIME = 1 << 62
 
 
 def _positioned(df: DataFrame, sort: Sequence[Column], name: str) -> DataFrame:
@@ -32,16 +39,14 @@ def _positioned(df: DataFrame, sort: Sequence[Column], name: str) -> DataFrame:
     return materialize(ordered, name)
 
 
-def _join_chunks(rows: DataFrame, chunks: DataFrame, keys: Sequence[str], small: bool, present: bool) -> DataFrame:
+def _join_chunks(rows: DataFrame, chunks: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
     renamed = chunks
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_sa_r_{k}")
     if small:
         # One row per partition of the sorted data: bounded by the partition count.
         renamed = F.broadcast(renamed)
-    # Plain equality keeps the rows' partitioning usable for the windows that follow.
-    same = (lambda a, b: a == b) if present else (lambda a, b: a.eqNullSafe(b))
-    cond = [same(rows[k], renamed[f"_sa_r_{k}"]) for k in keys]
+    cond = [rows[k].eqNullSafe(renamed[f"_sa_r_{k}"]) for k in keys]
     return rows.join(renamed, cond, "inner").drop(*[f"_sa_r_{k}" for k in keys])
 
 
@@ -53,7 +58,6 @@ def sequence_within(
     running: Mapping[str, Column] | None = None,
     group_totals: Mapping[str, Column] | None = None,
     next_cols: Sequence[str] = (),
-    keys_present: bool = False,
     name: str = "sequence",
 ) -> DataFrame:
     """Number rows 1, 2, ... within each group of ``keys`` in ``order``.
@@ -64,7 +68,6 @@ def sequence_within(
         every row (for example, whether the user has any false negative).
     next_cols: for each column c, adds ``next_c`` from the following row of the group,
         NULL on the last row.
-    keys_present: no key is NULL, which saves a shuffle; rows with a NULL key would be lost.
 
     With no keys the whole table is one group and ``seq_col`` is the global position.
     """
@@ -96,7 +99,7 @@ def sequence_within(
         ]
     chunks = chunks.select(*cols)
 
-    out = _join_chunks(ranked, chunks, [*keys, _PART], small=not keys, present=keys_present)
+    out = _join_chunks(ranked, chunks, [*keys, _PART], small=not keys)
     out = out.withColumn(seq_col, (F.col("_sa_offset") + F.col(_POS) - F.col("_sa_first") + 1).cast("long"))
     helpers = [_PART, _POS, "_sa_first", "_sa_offset"]
     if running or next_cols:
@@ -117,3 +120,39 @@ def sequence_within(
 def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "position", **kwargs) -> DataFrame:
     """Number every row 1..N in ``order`` across the whole table (see ``sequence_within``)."""
     return sequence_within(df, [], order, seq_col=pos_col, **kwargs)
+
+
+def sequence_over_time(
+    df: DataFrame, group: str, time: str, order: Sequence[Column], seq_col: str = "seq", next_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Number each group's rows 1, 2, ... in ``order``, which must begin with ``time``, missing
+    times last.
+
+    next_cols: for each column c, adds ``next_c`` from the group's following row, NULL on the
+    last. Rows without a group are left out. Rows without a time share one hour.
+    """
+    hour = F.floor(days_since_epoch(F.col(time)) * 24)
+    rows = df.withColumn(_HOUR, F.coalesce(hour, F.lit(_NO_TIME)))
+    within = Window.partitionBy(group, _HOUR).orderBy(*order)
+    numbered = rows.withColumn("_sa_place", F.row_number().over(within))
+    if next_cols:
+        numbered = numbered.withColumn("_sa_next", F.lead(F.struct(*next_cols)).over(within))
+
+    first = F.col("_sa_place") == 1
+    heads = [F.max(F.when(first, F.col(c))).alias(f"_sa_head_{i}") for i, c in enumerate(next_cols)]
+    hours = (numbered if next_cols else rows).groupBy(group, _HOUR).agg(F.count(F.lit(1)).alias("_sa_n"), *heads)
+    by_hour = Window.partitionBy(group).orderBy(_HOUR)
+    earlier = F.sum("_sa_n").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    offsets = [F.col(group).alias("_sa_group"), F.col(_HOUR).alias("_sa_own_hour"), F.coalesce(earlier, F.lit(0)).alias("_sa_earlier")]
+    if next_cols:
+        head = F.struct(*[F.col(f"_sa_head_{i}").alias(c) for i, c in enumerate(next_cols)])
+        offsets.append(F.lead(head).over(by_hour).alias("_sa_next_head"))
+
+    same = (F.col(group) == F.col("_sa_group")) & (F.col(_HOUR) == F.col("_sa_own_hour"))
+    joined = numbered.join(hours.select(*offsets), same)
+    following = F.coalesce("_sa_next", "_sa_next_head") if next_cols else None
+    return joined.select(
+        *df.columns,
+        (F.col("_sa_earlier") + F.col("_sa_place")).cast("long").alias(seq_col),
+        *[following[c].alias(f"next_{c}") for c in next_cols],
+    )

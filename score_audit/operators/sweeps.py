@@ -18,7 +18,7 @@ from score_audit.functions.outcomes import scorable
 from score_audit.functions.ratios import with_recall_precision
 from score_audit.operators.joins import MAX_BROADCAST_KEYS
 from score_audit.operators.metrics import report_rows
-from score_audit.operators.ordering import sequence_within
+from score_audit.operators.ordering import sequence_over_time
 from score_audit.operators.outcomes import KIND, classify_outcomes
 from score_audit.roles import Roles, orderable_columns
 from score_audit.sources.storage import materialize
@@ -180,7 +180,7 @@ def error_histories_at_thresholds(df: DataFrame, roles: Roles, thresholds: Seque
     if first.count() <= MAX_BROADCAST_KEYS:
         first = F.broadcast(first)
     rows = df.join(first, F.col(roles.entity).cast("string") == F.col("_sa_user")).drop("_sa_user")
-    numbered = sequence_within(rows, [roles.entity], roles.history_order(orderable_columns(df)), keys_present=True, name="histories_at_thresholds")
+    numbered = sequence_over_time(rows, roles.entity, roles.time, roles.history_order(orderable_columns(df)))
     repeated = numbered.withColumn(_K, F.explode(F.sequence(F.col("_sa_from"), F.lit(len(ts))))).withColumn("threshold", threshold_at(F.col(_K), ts))
     classified = classify_outcomes(repeated, roles, F.col("threshold"))
     return classified.select("threshold", *df.columns, "predicted_label", KIND, "seq")

@@ -9,13 +9,14 @@ session's checkpoint folder.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from score_audit.functions.outcomes import ERROR_KINDS
 from score_audit.functions.text import normalize_method
-from score_audit.operators import cleaning, cohorts, curves, entities, lookups, metrics, sweeps
+from score_audit.operators import cleaning, cohorts, curves, entities, episodes, lookups, metrics, sweeps
 from score_audit.operators.outcomes import (
     classify_outcomes,
     highlight_errors,
@@ -25,7 +26,8 @@ from score_audit.operators.outcomes import (
 )
 from score_audit.roles import DEFAULT_ROLES, bind_scored_table, check_roles
 from score_audit.sources import generator, sinks
-from score_audit.sources.storage import job_folder
+from score_audit.sources.publication import Publication
+from score_audit.sources.storage import job_folder, materialize
 from score_audit.sources.tables import (
     PAYMENTS_SCHEMA,
     grid_thresholds,
@@ -427,6 +429,33 @@ def combined_cohort_report(spark: SparkSession, tables_dir: str, out_dir: str |
     return metrics.grouped_outcome_counts(classified, ["source"], with_ratios=True)
 
 
+def fraud_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episodes of each user's frauds, how soon each was caught and how much was missed."""
+    payments = cleaning.dedupe_deliveries(_payments(spark, tables_dir), nulls_last=True)
+    return episodes.fraud_episodes(classify_outcomes(payments, ROLES, DEFAULT_THRESHOLD), ROLES)
+
+
+def review_dataset_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All review data in one run, published together: the quarantine with reasons, every
+    classified row of payments and review cohorts, the users with false positives and
+    negatives, the six-row report, and the whole histories of those users, which it returns."""
+    payments = cleaning.dedupe_deliveries(_payments(spark, tables_dir), nulls_last=True)
+    stacked = _with_source(payments, read_cohort_payments(spark, tables_dir).distinct())
+    columns = ["source", *payments.columns]
+    checked = materialize(cleaning.with_reason(stacked.select(columns), ROLES, "reason"), "checked")
+
+    tables = Publication(spark, _out(spark, out_dir, "review_dataset"))
+    tables.write("quarantine", checked.filter(F.col("reason") != "valid"))
+    valid = checked.filter(F.col("reason") == "valid").drop("reason")
+    classified = tables.write("classified", classify_outcomes(valid, ROLES, DEFAULT_THRESHOLD))
+    tables.write("error_users", entities.error_entities(classified, ROLES))
+    tables.write("confusion_report", metrics.confusion_report(classified))
+    by_source = replace(ROLES, order_keys=("txn_id", "source"))
+    histories = tables.write("histories", entities.error_histories(classified, by_source, ERROR_KINDS))
+    tables.publish()
+    return histories
+
+
 def generate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Synthetic payments for every cohort spec."""
     return generator.generate_transactions(read_cohort_specs(spark, tables_dir))

@@ -65,6 +65,8 @@ BATCH_JOBS: dict[str, Job] = {
     "load_scored_payments": batch.load_scored_payments,
     "union_cohorts": batch.union_cohorts,
     "combined_cohort_report": batch.combined_cohort_report,
+    "fraud_episodes": batch.fraud_episodes,
+    "review_dataset_build": batch.review_dataset_build,
     "generate_transactions": batch.generate_transactions,
     "shuffle_rows": batch.shuffle_rows,
     "demo_scenario_build": batch.demo_scenario_build,

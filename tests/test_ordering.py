@@ -7,7 +7,8 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from score_audit.operators.ordering import global_positions, sequence_within
+from score_audit.operators.ordering import global_positions, sequence_over_time, sequence_within
+from score_audit.sources.tables import read_payments
 
 
 def _data(spark, seed, partitions):
@@ -41,6 +42,23 @@ def test_sequence_within_groups_matches_plain_computation(spark):
         assert got == _expected(rows)
 
 
+def test_numbers_over_time_match_plain_computation(spark):
+    df, rows = _data(spark, 5, 7)
+    # Times half an hour apart; rows of t = 50 have none and come last, as 50 does.
+    df = df.withColumn("at", F.expr("if(t < 50, timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 30 * t), NULL)"))
+    out = sequence_over_time(df, "g", "at", [F.col("at").asc_nulls_last(), F.col("id")], next_cols=["t"])
+    expected = {i: (seq, after) for i, (seq, _, _, after) in _expected(rows).items()}
+    assert {r.id: (r.seq, r.next_t) for r in out.collect()} == {r[0]: expected[r[0]] for r in rows if r[1] is not None}
+
+
+def test_histories_shuffle_whole_rows_once(spark, data_root):
+    df = sequence_over_time(read_payments(spark, f"{data_root}/sf0.001"), "user_id", "use_dt", [F.col("use_dt").asc_nulls_last(), F.col("txn_id")])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    exchanges = plan.split("Exchange hashpartitioning")[1:]
+    # All others carry counts per user and hour.
+    assert sum("pay_method" in below for below in exchanges) == 1 and "rangepartitioning" not in plan
+
+
 def test_global_positions_are_one_to_n_in_order(spark):
     df, rows = _data(spark, 4, 6)
     out = global_positions(df, [F.col("t").desc(), F.col("id")], pos_col="pos").collect()

@@ -25,6 +25,7 @@ from score_audit.llm import sequences as seq
 from score_audit.llm.mixing import draw
 from score_audit.operators.joins import keep_matching
 from score_audit.operators.ordering import global_positions
+from score_audit.sources.storage import materialize
 
 BUCKETS = 1 << 15
 # Log weights per n-gram are multiplied by this before noise is added: noise then decides
@@ -83,7 +84,8 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float, seed: int = 0
     weighed = importance(docs, keep_matching(docs, target_ids, ["doc_id"]))
     luck = F.greatest(draw(F.coalesce("doc_id", F.lit(-1)), F.lit(seed)), F.lit(1e-300))
     keyed = weighed.withColumn("key", F.col("log_weight") * SHARPNESS - F.log(-F.log(luck)))
-    ranked = global_positions(keyed, [F.col("key").desc(), F.col("doc_id")], "place", name="resampling")
+    # Sorting reads its input twice; the texts are scored once.
+    ranked = global_positions(materialize(keyed, "importance"), [F.col("key").desc(), F.col("doc_id")], "place", name="resampling")
     return ranked.withColumn("kept", F.col("place") <= math.ceil(share * docs.count())).drop("place")
 
 

@@ -1,8 +1,9 @@
 """A bound scored table with one method per analysis.
 
 ``ScoredTable`` is immutable: a new threshold gives a new object, and every method starts
-from the original input, so re-tagging never stacks columns. Every method returns a lazy
-DataFrame; nothing is collected.
+from the original input, so re-tagging never stacks columns. Every method returns a
+DataFrame. Some run jobs when called: histories and ranked curves first write small tables
+(or sorted copies) to the session's checkpoint folder. No rows reach Spark's driver program.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from score_audit.functions.outcomes import ERROR_KINDS
-from score_audit.operators import curves, entities, metrics, sweeps
+from score_audit.operators import curves, entities, episodes, metrics, sweeps
 from score_audit.operators.outcomes import classify_outcomes, highlight_errors, misclassified_rows, rows_by_outcome
 from score_audit.roles import Roles, bind_scored_table
 from score_audit.sources.sinks import export_csv
@@ -86,6 +87,13 @@ class ScoredTable:
     def error_histories(self, kinds: Sequence[str] = ("FN",)) -> DataFrame:
         return entities.error_histories(self.classified(), self._roles, kinds)
 
+    def error_histories_at_thresholds(self, thresholds: Sequence[float]) -> DataFrame:
+        """Whole histories of the users missed at each threshold, for picking one of both."""
+        return sweeps.error_histories_at_thresholds(self._data, self._roles, thresholds)
+
+    def fraud_episodes(self, gap_hours: int = episodes.GAP_HOURS) -> DataFrame:
+        return episodes.fraud_episodes(self.classified(), self._roles, gap_hours)
+
     def entity_history(self, entity_id: str) -> DataFrame:
         return entities.entity_history(self.classified(), self._roles, entity_id)
 
@@ -104,6 +112,10 @@ class ScoredTable:
     def pr_curve(self, decimal_places: int = 3) -> DataFrame:
         return curves.pr_curve(self._data, self._roles, decimal_places)
 
+    def pr_curve_points(self, decimal_places: int = 3) -> DataFrame:
+        """The curve's point for every row, ties included."""
+        return curves.pr_curve_points(self._data, self._roles, decimal_places, self._roles.order_keys[0])
+
     def pr_curve_ranked(self, decimal_places: int = 3) -> DataFrame:
         return curves.pr_curve_ranked(self._data, self._roles, decimal_places, self._roles.order_keys[0])
 

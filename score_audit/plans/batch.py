@@ -8,7 +8,6 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +37,6 @@ from score_audit.sources.tables import (
     read_user_lookups,
 )
 
-log = logging.getLogger(__name__)
 
 ROLES = DEFAULT_ROLES
 DEFAULT_THRESHOLD = 0.5
@@ -422,8 +420,6 @@ def combined_cohort_report(spark: SparkSession, tables_dir: str, out_dir: str |
     out = _out(spark, out_dir, "cohort_report")
     unparsed = cohorts.unparsed_times(cohort, "use_dt", by=["cohort"])
     unparsed.write.parquet(f"{out}/unparsed_times")
-    for row in spark.read.parquet(f"{out}/unparsed_times").collect():
-        log.warning("cohort %s: %d of %d times do not parse", row["cohort"], row["n_unparsed"], row["n_rows"])
     stacked = sinks.write_table(_with_source(_payments(spark, tables_dir), cohort), f"{out}/stacked")
     classified = classify_outcomes(stacked, ROLES, DEFAULT_THRESHOLD)
     return metrics.grouped_outcome_counts(classified, ["source"], with_ratios=True)

@@ -14,6 +14,10 @@ def test_facade_reports_and_rebinds(spark):
     assert [r.value for r in stricter.confusion_report().orderBy("position").collect()][:4] == ["1", "0", "5", "2"]
     assert stricter.classified().columns == table.classified().columns
     assert sorted(r.txn_id for r in table.error_histories().collect()) == [1, 2, 3]
+    at_each = table.error_histories_at_thresholds([0.3, 0.95]).collect()
+    assert sorted((r.threshold, r.txn_id) for r in at_each) == [(0.95, n) for n in (1, 2, 3, 4, 5, 6)]
+    assert {r.txn_id: round(r.recall, 4) for r in table.pr_curve_points().collect()}[3] == 1.0
+    assert sorted((r.user_id, r.n_missed) for r in table.fraud_episodes().collect()) == [("10", 1), ("2", 0)]
     assert [r.txn_id for r in table.entity_history("2").orderBy("seq").collect()] == [4, 5, 6]
 
 

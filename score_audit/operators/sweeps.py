@@ -23,7 +23,7 @@ from score_audit.operators.outcomes import KIND, classify_outcomes
 from score_audit.roles import Roles, orderable_columns
 from score_audit.sources.storage import materialize
 
-_BIN = "_sa_bin"
+BIN = "_sa_bin"
 _K = "_sa_k"
 
 
@@ -44,21 +44,21 @@ def bin_counts(df: DataFrame, roles: Roles, thresholds: Sequence[float]) -> Data
     label, score = F.col(roles.label), F.col(roles.score)
     return (
         df.filter(scorable(label, score))
-        .select(threshold_bin(score, ts).alias(_BIN), label.alias("_sa_label"))
-        .groupBy(_BIN)
+        .select(threshold_bin(score, ts).alias(BIN), label.alias("_sa_label"))
+        .groupBy(BIN)
         .agg(F.count_if(F.col("_sa_label") == 1).alias("pos"), F.count_if(F.col("_sa_label") == 0).alias("neg"))
     )
 
 
-def _counts_from_bins(bins: DataFrame, ts: list[float], by: Sequence[str] = ()) -> DataFrame:
+def counts_from_bins(bins: DataFrame, ts: list[float], by: Sequence[str] = ()) -> DataFrame:
     """tp, fp, tn and fn at every threshold: running totals over the bins of each group.
 
     At most one row per group and bin is accumulated, so the work follows the result.
     """
     groups = bins.select(*by).distinct() if by else bins.sparkSession.range(1)
     grid = groups.select(*by, F.explode(F.sequence(F.lit(0), F.lit(len(ts)))).alias(_K))
-    counted = bins.select(*[F.col(c).alias(f"_sa_by_{i}") for i, c in enumerate(by)], _BIN, "pos", "neg")
-    same = [F.col(_K) == F.col(_BIN), *[F.col(c).eqNullSafe(F.col(f"_sa_by_{i}")) for i, c in enumerate(by)]]
+    counted = bins.select(*[F.col(c).alias(f"_sa_by_{i}") for i, c in enumerate(by)], BIN, "pos", "neg")
+    same = [F.col(_K) == F.col(BIN), *[F.col(c).eqNullSafe(F.col(f"_sa_by_{i}")) for i, c in enumerate(by)]]
     every = grid.join(counted, same, "left")
     group = Window.partitionBy(*by)
     below = group.orderBy(_K).rowsBetween(Window.unboundedPreceding, -1)
@@ -72,7 +72,7 @@ def _counts_from_bins(bins: DataFrame, ts: list[float], by: Sequence[str] = ())
 def sweep_from_bins(bins: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Turn per-bin positives and negatives into tp, fp, tn, fn, recall and precision per
     threshold. Every threshold appears, with zeros when there are no rows."""
-    return with_recall_precision(_counts_from_bins(bins, _thresholds(thresholds)))
+    return with_recall_precision(counts_from_bins(bins, _thresholds(thresholds)))
 
 
 def threshold_sweep(df: DataFrame, roles: Roles, thresholds: Sequence[float]) -> DataFrame:
@@ -87,10 +87,10 @@ def threshold_sweep_by(df: DataFrame, roles: Roles, thresholds: Sequence[float],
     label, score = F.col(roles.label), F.col(roles.score)
     bins = (
         df.filter(scorable(label, score))
-        .groupBy(*by, threshold_bin(score, ts).alias(_BIN))
+        .groupBy(*by, threshold_bin(score, ts).alias(BIN))
         .agg(F.count_if(label == 1).alias("pos"), F.count_if(label == 0).alias("neg"))
     )
-    return with_recall_precision(_counts_from_bins(bins, ts, by))
+    return with_recall_precision(counts_from_bins(bins, ts, by))
 
 
 def sweep_report(df: DataFrame, roles: Roles, thresholds: Sequence[float]) -> DataFrame:
@@ -144,8 +144,8 @@ def approx_error_user_counts(df: DataFrame, roles: Roles, thresholds: Sequence[f
     # Sketches leave out empty strings, so every id gets a character in front.
     sketches = (
         df.filter(scorable(label, score) & F.col(roles.entity).isNotNull())
-        .select(threshold_bin(score, ts).alias(_BIN), label.alias("_sa_label"), F.concat(F.lit("u"), F.col(roles.entity).cast("string")).alias("_sa_user"))
-        .groupBy(_BIN, "_sa_label")
+        .select(threshold_bin(score, ts).alias(BIN), label.alias("_sa_label"), F.concat(F.lit("u"), F.col(roles.entity).cast("string")).alias("_sa_user"))
+        .groupBy(BIN, "_sa_label")
         .agg(F.hll_sketch_agg("_sa_user", lg_config_k).alias("_sa_sketch"))
     )
     # Label-0 rows are false positives at thresholds 1..bin, label-1 rows false negatives at
@@ -153,10 +153,10 @@ def approx_error_user_counts(df: DataFrame, roles: Roles, thresholds: Sequence[f
     every = df.sparkSession.range(g + 1).select(F.col("id").cast("int").alias(_K))
 
     def merged(label: int, k: Column, order: Column, name: str) -> DataFrame:
-        own = sketches.filter(F.col("_sa_label") == label).select(_BIN, "_sa_sketch")
+        own = sketches.filter(F.col("_sa_label") == label).select(BIN, "_sa_sketch")
         so_far = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         union = F.hll_union_agg("_sa_sketch").over(so_far)
-        return every.join(own, F.col(_K) == F.col(_BIN), "left").select(k.alias(_K), _estimate(union).alias(name))
+        return every.join(own, F.col(_K) == F.col(BIN), "left").select(k.alias(_K), _estimate(union).alias(name))
 
     fp = merged(0, F.col(_K), F.col(_K).desc(), "fp_users")
     fn = merged(1, F.col(_K) + 1, F.col(_K).asc(), "fn_users")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from score_audit.functions.outcomes import ERROR_KINDS
 from score_audit.functions.text import normalize_method
-from score_audit.operators import cleaning, cohorts, curves, entities, episodes, lookups, metrics, sweeps
+from score_audit.operators import cleaning, cohorts, curves, drift, entities, episodes, lookups, margins, metrics, shops, slices, sweeps
 from score_audit.operators.outcomes import (
     classify_outcomes,
     highlight_errors,
@@ -431,6 +431,34 @@ def fraud_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes.fraud_episodes(classify_outcomes(payments, ROLES, DEFAULT_THRESHOLD), ROLES)
 
 
+def shops_before_fraud(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shops where later fraud victims had paid before their first fraud: where data may leak."""
+    return shops.shops_before_fraud(_payments(spark, tables_dir), ROLES)
+
+
+def recall_precision_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall and precision at every default-grid threshold with 95% error margins."""
+    return margins.recall_precision_margins(_payments(spark, tables_dir), ROLES, _grid(spark, tables_dir, "default"))
+
+
+def score_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of the scores of frauds and of normal payments per month, and how far it moved."""
+    return drift.score_drift(_payments(spark, tables_dir), ROLES)
+
+
+def error_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of payments by method, shop, price, weekday and hour with unusually many errors."""
+    price, time = F.nanvl(F.col(ROLES.amount), F.lit(None).cast("double")), F.col(ROLES.time)
+    attributes = {
+        "method": normalize_method(F.col("pay_method")),
+        "shop_id": F.col("shop_id"),
+        "price_band": F.floor(price / 100) * F.lit(100.0),
+        "weekday": F.weekday(time) + 1,
+        "hour": F.hour(time),
+    }
+    return slices.error_slices(_classified(spark, tables_dir), attributes)
+
+
 def review_dataset_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All review data in one run, published together: the quarantine with reasons, every
     classified row of payments and review cohorts, the users with false positives and

@@ -66,6 +66,10 @@ BATCH_JOBS: dict[str, Job] = {
     "union_cohorts": batch.union_cohorts,
     "combined_cohort_report": batch.combined_cohort_report,
     "fraud_episodes": batch.fraud_episodes,
+    "shops_before_fraud": batch.shops_before_fraud,
+    "recall_precision_margins": batch.recall_precision_margins,
+    "score_drift_by_month": batch.score_drift_by_month,
+    "error_slices": batch.error_slices,
     "review_dataset_build": batch.review_dataset_build,
     "generate_transactions": batch.generate_transactions,
     "shuffle_rows": batch.shuffle_rows,
@@ -84,6 +88,7 @@ STREAM_JOBS: dict[str, Job] = {
     "stream_error_entities": jobs.stream_error_entities,
     "stream_dedupe_payments": jobs.stream_dedupe_payments,
     "stream_error_histories": jobs.stream_error_histories,
+    "stream_alarm_cases": jobs.stream_alarm_cases,
     "stream_lookup_review": jobs.stream_lookup_review,
 }
 

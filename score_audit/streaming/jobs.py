@@ -18,6 +18,7 @@ from score_audit.functions.outcomes import ERROR_KINDS, OUTCOMES, count_kind, sc
 from score_audit.operators.cleaning import dedupe_deliveries
 from score_audit.operators.curves import curve_from_buckets
 from score_audit.operators.entities import error_histories
+from score_audit.operators.episodes import alarm_cases
 from score_audit.operators.joins import keep_matching
 from score_audit.operators.lookups import lookup_history_as_of
 from score_audit.operators.outcomes import KIND, classify_outcomes
@@ -270,6 +271,23 @@ def stream_error_histories(
     return latest.select(*stream.columns, "seq")
 
 
+def stream_alarm_cases(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Each user's alarms at 0.5 grouped into cases, and whether a case held any fraud.
+
+    The stream keeps only the alarms, a small share of all payments, with the columns that
+    cases need. Cases are made up from them when read, so an alarm may come however late and
+    extend a case or join two, and no case that has been replaced is ever seen.
+    """
+    out = _folder(spark, out_dir, "stream_alarm_cases")
+    classified = classify_outcomes(_payments(spark, tables_dir, max_files_per_trigger), ROLES, DEFAULT_THRESHOLD)
+    alarms = classified.filter((F.col("predicted_label") == 1) & F.col(ROLES.entity).isNotNull() & F.col(ROLES.time).isNotNull())
+    kept = alarms.select(ROLES.entity, "txn_id", ROLES.time, ROLES.label)
+    run_until_caught_up(append_files(kept, f"{out}/alarms", f"{out}/checkpoint"))
+    return alarm_cases(spark.read.schema(kept.schema).parquet(f"{out}/alarms"), ROLES)
+
+
 def stream_lookup_review(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from score_audit.functions.outcomes import ERROR_KINDS
 from score_audit.functions.text import normalize_method
-from score_audit.operators import cleaning, cohorts, curves, drift, entities, episodes, lookups, margins, metrics, shops, slices, sweeps
+from score_audit.operators import calibration, cleaning, cohorts, context, curves, drift, entities, episodes, lookups, margins, metrics, shops, slices, sweeps
 from score_audit.operators.outcomes import (
     classify_outcomes,
     highlight_errors,
@@ -459,6 +459,20 @@ def error_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return slices.error_slices(_classified(spark, tables_dir), attributes)
 
 
+def error_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every misclassified payment beside what the same user had paid before."""
+    payments = cleaning.dedupe_deliveries(_payments(spark, tables_dir), nulls_last=True)
+    return context.error_context(classify_outcomes(payments, ROLES, DEFAULT_THRESHOLD), ROLES)
+
+
+def recalibrated_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every payment with the fraud probability that its score stands for. The calibration is
+    written as a table of score and value."""
+    payments = _payments(spark, tables_dir)
+    path = f"{_out(spark, out_dir, 'recalibration')}/calibration"
+    return calibration.recalibrate(payments, sinks.write_table(calibration.fit_calibration(payments, ROLES), path, mode="overwrite"), ROLES)
+
+
 def review_dataset_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All review data in one run, published together: the quarantine with reasons, every
     classified row of payments and review cohorts, the users with false positives and

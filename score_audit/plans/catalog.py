@@ -66,6 +66,8 @@ BATCH_JOBS: dict[str, Job] = {
     "union_cohorts": batch.union_cohorts,
     "combined_cohort_report": batch.combined_cohort_report,
     "fraud_episodes": batch.fraud_episodes,
+    "error_context": batch.error_context,
+    "recalibrated_payments": batch.recalibrated_payments,
     "shops_before_fraud": batch.shops_before_fraud,
     "recall_precision_margins": batch.recall_precision_margins,
     "score_drift_by_month": batch.score_drift_by_month,

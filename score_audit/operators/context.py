@@ -9,6 +9,7 @@ from score_audit.functions.outcomes import ERROR_KINDS
 from score_audit.functions.timeline import micros_since_epoch
 from score_audit.operators.outcomes import KIND
 from score_audit.roles import DEFAULT_ROLES, Roles
+from score_audit.sources.storage import materialize
 
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
@@ -27,6 +28,8 @@ def error_context(classified: DataFrame, roles: Roles = DEFAULT_ROLES, payment:
     rows = classified.filter(F.col(user).isNotNull() & F.col(roles.time).isNotNull())
     wrong = F.coalesce(F.col(KIND).isin(*ERROR_KINDS), F.lit(False))
     own = [payment, shop, roles.time, roles.amount, roles.score, KIND]
+    # Used several times below, with few of their columns.
+    rows = materialize(rows.select(user, roles.label, *own), "known_payments")
     paid = rows.select(
         user, F.struct(*own).alias("_sa_own"), micros_since_epoch(F.col(roles.time)).alias("_sa_at"), wrong.alias("_sa_wrong"), F.lit(1).alias("_sa_n"),
         (F.col(roles.label) == 1).cast("int").alias("_sa_fraud"), price.alias("_sa_price"), F.col(roles.time).alias("_sa_time"),

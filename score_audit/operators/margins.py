@@ -64,7 +64,9 @@ def _redraw(profiles: DataFrame, n_bins: int, redraws: int) -> DataFrame:
             at = np.indices((n_bins, redraws), np.int32).reshape(2, -1)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (at[1], at[0], sums[:, 0].ravel(), sums[:, 1].ravel())], ["redraw", BIN, "pos", "neg"])
 
-    seeded = profiles.select("cells", "users", F.xxhash64("cells").alias("seed"))
+    # Drawing is much work for few bytes, so it is spread over more tasks than their size asks for.
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seeded = profiles.select("cells", "users", F.xxhash64("cells").alias("seed")).repartition(tasks, "seed")
     drawn = seeded.mapInArrow(draw, f"redraw int, {BIN} int, pos bigint, neg bigint")
     return drawn.groupBy("redraw", BIN).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from score_audit.operators.outcomes import KIND
 from score_audit.sources.storage import materialize
 
-# A slice must hold this many rows, and this share of all rows of its kind.
+# A slice must hold this many rows, and at least one in a hundred of its kind.
 MIN_ROWS = 20
-MIN_SHARE = 0.01
+MAX_VALUES = 100
 
 
 def error_slices(classified: DataFrame, attributes: Mapping[str, Column]) -> DataFrame:
@@ -33,11 +33,14 @@ def error_slices(classified: DataFrame, attributes: Mapping[str, Column]) -> Dat
     error = F.col(KIND).isin("FP", "FN").alias("_sa_error")
     rows = classified.filter(F.col(KIND).isNotNull()).select(kind, error, *[c.alias(n) for n, c in attributes.items()])
     size = F.count(F.lit(1)).alias("n")
-    totals = F.broadcast(rows.groupBy("kind").agg(size.alias("_sa_rows"), F.avg(F.col("_sa_error").cast("int")).alias("_sa_rate")))
-    large = lambda counts: counts.join(totals, "kind").filter((F.col("n") >= MIN_ROWS) & (F.col("n") >= F.col("_sa_rows") * MIN_SHARE))
+    # One scan counts each attribute's values, and all rows of each kind.
+    counts = rows.groupingSets([["kind"], *[["kind", n] for n in names]], "kind", *names)
+    counts = materialize(counts.agg(size, F.count_if("_sa_error").alias("errors"), F.grouping_id().alias("_sa_set")), "value_counts")
+    whole = counts.filter(F.col("_sa_set") == (1 << len(names)) - 1)
+    totals = F.broadcast(whole.select("kind", F.col("n").alias("_sa_rows"), (F.col("errors") / F.col("n")).alias("_sa_rate")))
+    large = lambda found: found.join(totals, "kind").filter((F.col("n") >= MIN_ROWS) & (F.col("n") * MAX_VALUES >= F.col("_sa_rows")))
 
-    singles = large(rows.groupingSets([["kind", n] for n in names], "kind", *names).agg(size))
-    singles = singles.select("kind", *names)
+    singles = materialize(large(counts).select("kind", *names), "large_values")
     for name in names:
         values = singles.filter(F.col(name).isNotNull()).select("kind", name, F.lit(True).alias("_sa_large"))
         rows = rows.join(F.broadcast(values), ["kind", name], "left").withColumn(name, F.when(F.col("_sa_large"), F.col(name))).drop("_sa_large")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from score_audit.functions.outcomes import ERROR_KINDS
 from score_audit.functions.text import normalize_method
-from score_audit.operators import calibration, cleaning, cohorts, context, curves, drift, entities, episodes, lookups, margins, metrics, shops, slices, sweeps
+from score_audit.operators import backtest, calibration, cleaning, cohorts, context, curves, drift, entities, episodes, lookups, margins, metrics, shops, slices, sweeps
 from score_audit.operators.outcomes import (
     classify_outcomes,
     highlight_errors,
@@ -446,6 +446,11 @@ def score_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.score_drift(_payments(spark, tables_dir), ROLES)
 
 
+def threshold_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month under the threshold that caught 90% of all earlier fraud: did it hold?"""
+    return backtest.threshold_backtest(_payments(spark, tables_dir), ROLES, 0.9)
+
+
 def error_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of payments by method, shop, price, weekday and hour with unusually many errors."""
     price, time = F.nanvl(F.col(ROLES.amount), F.lit(None).cast("double")), F.col(ROLES.time)

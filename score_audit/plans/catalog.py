@@ -71,6 +71,7 @@ BATCH_JOBS: dict[str, Job] = {
     "shops_before_fraud": batch.shops_before_fraud,
     "recall_precision_margins": batch.recall_precision_margins,
     "score_drift_by_month": batch.score_drift_by_month,
+    "threshold_backtest": batch.threshold_backtest,
     "error_slices": batch.error_slices,
     "review_dataset_build": batch.review_dataset_build,
     "generate_transactions": batch.generate_transactions,

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from score_audit.functions.outcomes import ERROR_KINDS
-from score_audit.operators import curves, entities, episodes, metrics, sweeps
+from score_audit.operators import backtest, calibration, context, curves, drift, entities, episodes, margins, metrics, sweeps
 from score_audit.operators.outcomes import classify_outcomes, highlight_errors, misclassified_rows, rows_by_outcome
 from score_audit.roles import Roles, bind_scored_table
 from score_audit.sources.sinks import export_csv
@@ -94,6 +94,11 @@ class ScoredTable:
     def fraud_episodes(self, gap_hours: int = episodes.GAP_HOURS) -> DataFrame:
         return episodes.fraud_episodes(self.classified(), self._roles, gap_hours)
 
+    def error_context(self, shop: str = "shop_id") -> DataFrame:
+        """Each misclassified row beside what the same user had before. The first order key
+        must name a row; remove repeated deliveries first."""
+        return context.error_context(self.classified(), self._roles, self._roles.order_keys[0], shop)
+
     def entity_history(self, entity_id: str) -> DataFrame:
         return entities.entity_history(self.classified(), self._roles, entity_id)
 
@@ -106,6 +111,19 @@ class ScoredTable:
     def threshold_sweep(self, thresholds: Sequence[float]) -> DataFrame:
         return sweeps.threshold_sweep(self._data, self._roles, thresholds)
 
+    def recall_precision_margins(self, thresholds: Sequence[float]) -> DataFrame:
+        return margins.recall_precision_margins(self._data, self._roles, thresholds)
+
+    def threshold_backtest(self, target_recall: float = 0.9) -> DataFrame:
+        return backtest.threshold_backtest(self._data, self._roles, target_recall)
+
+    def score_drift(self) -> DataFrame:
+        return drift.score_drift(self._data, self._roles)
+
+    def recalibrated(self) -> DataFrame:
+        """Every row with the probability that its score has stood for in this table."""
+        return calibration.recalibrate(self._data, calibration.fit_calibration(self._data, self._roles), self._roles)
+
     def error_entities_sweep(self, thresholds: Sequence[float]) -> DataFrame:
         return sweeps.error_entities_sweep(self._data, self._roles, thresholds)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from score_audit import ScoredTable
 from tests.helpers import golden
 
@@ -25,3 +27,15 @@ def test_facade_exports_a_history(spark, scratch):
     table = ScoredTable.bind(golden(spark), order_keys=("txn_id",))
     assert table.export_history_csv("10", f"{scratch}/ten")
     assert not table.export_history_csv("nobody", f"{scratch}/nobody")
+
+
+def test_facade_watches_and_explains_the_model(spark):
+    table = ScoredTable.bind(golden(spark).withColumn("shop_id", F.lit("1")), order_keys=("txn_id",))
+    before = {r.txn_id: (r.n_before, r.n_day_before, r.max_price_before, r.new_shop) for r in table.error_context().collect()}
+    assert before == {3: (2, 1, 400.0, False), 4: (0, 0, None, True), 7: (0, 0, None, True)}
+    # Frauds score 0.4, 0.5 and 0.9; of the two rows with 0.5 one is a fraud, and 0.7 is none.
+    values = {r.txn_id: round(r.calibrated_probability, 4) for r in table.recalibrated().collect()}
+    assert values == {1: 0.0, 8: 0.0, 6: 0.0, 3: 0.5, 4: 0.5, 5: 0.5, 7: 0.5, 2: 1.0}
+    margins = table.recall_precision_margins([0.5]).first()
+    assert 0.0 <= margins.recall_low <= margins.recall <= margins.recall_high <= 1.0
+    assert {r["shift"] for r in table.score_drift().collect()} == {0.0} and table.threshold_backtest().count() == 0

@@ -145,7 +145,7 @@ def stream_daily_outcome_counts(
         .groupBy(F.to_date(ROLES.time).alias("day"))
         .agg(F.count(F.lit(1)).cast("long").alias("n_rows"), *[count_kind(F.col(KIND), k).alias(k.lower()) for k in OUTCOMES])
     )
-    run_until_caught_up(append_versions(daily, f"{out}/daily", f"{out}/checkpoint"))
+    run_until_caught_up(append_versions(daily, f"{out}/daily", f"{out}/checkpoint", ["day"]))
     return latest_versions(spark, f"{out}/daily", ["day"], ["day", "n_rows", "tp", "fp", "tn", "fn"])
 
 
@@ -166,7 +166,7 @@ def stream_user_extents(
             F.max(ROLES.amount).alias("max_price"),
         )
     )
-    run_until_caught_up(append_versions(extents, f"{out}/extents", f"{out}/checkpoint"))
+    run_until_caught_up(append_versions(extents, f"{out}/extents", f"{out}/checkpoint", [ROLES.entity]))
     columns = [ROLES.entity, "n_rows", "first_ts", "last_ts", "min_price", "max_price"]
     return latest_versions(spark, f"{out}/extents", [ROLES.entity], columns)
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from score_audit.sources.storage import materialize
+
 
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
@@ -53,11 +55,25 @@ def replace_each_batch(
     )
 
 
-def append_versions(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Write each batch's updated rows under ``path/batch_id=<n>``."""
+# Every so many batches all keys are written, not only those that changed.
+SNAPSHOT_EVERY = 10
+
+
+def append_versions(stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Write each batch's updated rows under ``path/batch_id=<n>``.
+
+    Every ``snapshot_every``-th batch also carries over the newest row of all other keys, so
+    readers never need more than the batches since then, however long the stream has run.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        snapshot = batch_id % snapshot_every == snapshot_every - 1
+        if snapshot and batch_id:
+            # Written first: a stream's batch must not be computed twice.
+            batch = materialize(batch, "changed_rows")
+            earlier = latest_versions(batch.sparkSession, path, keys, batch.columns, before=batch_id)
+            batch = batch.unionByName(earlier.join(batch.select(*keys), list(keys), "left_anti"))
+        batch.withColumn("snapshot", F.lit(snapshot)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return (
         stream.writeStream.outputMode("update")
@@ -68,8 +84,14 @@ def append_versions(stream: DataFrame, path: str, checkpoint: str) -> StreamingQ
     )
 
 
-def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The newest version of every key among the versions written by ``append_versions``."""
+def latest_versions(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], before: int | None = None) -> DataFrame:
+    """The newest version of every key among those that ``append_versions`` wrote, or wrote
+    ``before`` a batch. Reads the last snapshot and what follows it."""
     versions = spark.read.parquet(path)
+    if before is not None:
+        versions = versions.filter(F.col("batch_id") < before)
+    last = versions.filter("snapshot").agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        versions = versions.filter(F.col("batch_id") >= last)
     newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return versions.withColumn("_sa_v", F.row_number().over(newest)).filter(F.col("_sa_v") == 1).select(*columns)

@@ -81,6 +81,15 @@ def test_lookup_export_writes_one_folder_per_request(spark, data_root, scratch):
     assert counts == expected
 
 
+def test_long_exports_are_cut_into_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr("score_audit.sources.sinks.ROWS_PER_FILE", 2, raising=False)
+    df = spark.createDataFrame(ROWS, SCHEMA).coalesce(1)
+    path = f"{scratch}/long"
+    assert export_csv(df, path)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 3
+    assert normalized(read_csv_export(spark, path, SCHEMA).collect(), SCHEMA.names) == normalized(df.collect(), SCHEMA.names)
+
+
 def test_single_file_export(spark, scratch):
     path = f"{scratch}/one"
     assert export_csv(spark.createDataFrame(ROWS, SCHEMA).repartition(3), path, single_file=True)

@@ -97,17 +97,28 @@ def send_counts(table: pa.Table, parts: int) -> pa.Table:
     return pa.table({"part": pa.array(part, pa.int64()), "batch": np.full(len(part), table["batch"][0].as_py(), np.int64), **{n: pa.array(b, pa.binary()) for n, b in zip(names, blobs, strict=True)}})
 
 
+def add_up(contexts: np.ndarray, successors: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs with a count, in order, and their total counts."""
+    used = counts > 0
+    keys = contexts[used].astype(np.uint64)
+    keys <<= np.uint64(32)
+    keys |= successors[used]
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[used][order]
+    del order
+    firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[firsts], np.add.reduceat(counts, firsts, dtype=np.int64) if len(firsts) else np.zeros(0, np.int64)
+
+
 def answer(table: pa.Table) -> pa.Table:
     """Build the part's trie from all batches' counts and look up all their pairs."""
     whole = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
     word, fan = whole("words", "<u8"), whole("fan", "<u4")
     words, index = np.unique(word, return_inverse=True)
     counts = np.bincount(index, whole("counts", "<u4"), len(words)).astype(np.int64)
-    contexts = np.repeat(index, fan)
+    contexts = np.repeat(index.astype(np.uint32), fan)
     successors = whole("successors", "<u4")
-    keys, pair = np.unique(contexts.astype(np.uint64) << np.uint64(32) | successors.astype(np.uint64), return_inverse=True)
-    pair_counts = np.bincount(pair, whole("pair_counts", "<u4"), len(keys))
-    keys, pair_counts = keys[pair_counts > 0], pair_counts[pair_counts > 0]
+    keys, pair_counts = add_up(contexts, successors, whole("pair_counts", "<u4"))
     owner = (keys >> np.uint64(32)).astype(np.int64)
     follows, kinds = np.bincount(owner, pair_counts, len(words)), np.bincount(owner, minlength=len(words))
     p = (pair_counts - DISCOUNT) / follows[owner]

@@ -23,6 +23,9 @@ def quantise(p: np.ndarray) -> np.ndarray:
         return np.where(p > 0, np.clip(np.ceil(-np.log2(p) * STEPS) + 1, 1, 65535), 0).astype("<u2")
 
 
+# Pairs looked up at a time: each takes some hundred bytes meanwhile.
+AT_ONCE = 1 << 16
+
 PROBABILITIES = np.r_[0.0, 2.0 ** (-np.arange(65535) / STEPS)]
 
 
@@ -78,6 +81,12 @@ class PairTrie:
 
     def probability_codes(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
         """Codes of pairs of a context's index and a successor; 0 for unknown pairs."""
+        codes = np.zeros(len(contexts), "<u2")
+        for a in range(0, len(contexts), AT_ONCE):
+            codes[a : a + AT_ONCE] = self._codes(contexts[a : a + AT_ONCE].astype(np.int64), successors[a : a + AT_ONCE])
+        return codes
+
+    def _codes(self, contexts: np.ndarray, successors: np.ndarray) -> np.ndarray:
         lo, end = self.pointers.get(contexts), self.pointers.get(contexts + 1)
         hi = end.copy()
         if not len(self.successors):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -207,6 +208,18 @@ def test_rare_successors_of_frequent_words_keep_their_probability():
     assert p.sum() + np.frombuffer(reply["left"][0].as_py(), "<f4")[0] <= 1 + 1e-6
 
 
+def test_counting_pairs_takes_little_more_memory_than_they_do():
+    # Invented counts: each of 2,000 words is followed by 500 others.
+    rng, n = np.random.default_rng(3), 2000
+    columns = {"words": np.arange(n, dtype="<u8"), "counts": np.full(n, 500, "<u4"), "fan": np.full(n, 500, "<u4"), "successors": rng.integers(0, 1 << 32, n * 500, "<u4"), "pair_counts": np.ones(n * 500, "<u4")}
+    table = pa.table({"part": [0], "batch": [0], **{k: pa.array([c.tobytes()], pa.binary()) for k, c in columns.items()}})
+    tracemalloc.start()
+    language_model.answer(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * table.nbytes
+
+
 def test_elias_fano_returns_every_value():
     values = np.sort(np.random.default_rng(1).integers(0, 100_000, 999))
     low_bits, low, high = EliasFano.encode(values)

@@ -3,13 +3,18 @@ no single-task step over unaggregated rows."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from score_audit.operators import lookups
 from score_audit.operators.entities import entity_rows
 from score_audit.operators.outcomes import classify_outcomes
 from score_audit.plans import catalog
 from score_audit.roles import DEFAULT_ROLES
 from score_audit.sources.tables import read_payments
+from tests.helpers import GOLDEN_ROLES, golden
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -58,3 +63,14 @@ def test_single_partition_steps_only_see_aggregated_rows(spark, data_root, name)
     plan = df._jdf.queryExecution().executedPlan().toString()
     for below in _single_partition_inputs(plan):
         assert any(op in below for op in ("Aggregate", "TakeOrderedAndProject", "Limit")), below
+
+
+@pytest.mark.parametrize("answer, per_request", [(lookups.lookup_history_review, 1000)])
+def test_one_much_requested_history_spreads_over_tasks(spark, answer, per_request):
+    # Made up for the test: one user with all payments within an hour, and 200 requests for it.
+    start = dt.datetime(2024, 1, 1, 9)
+    payments = golden(spark, [(i, "u", start + dt.timedelta(seconds=i), 1.0, 0, 0.1) for i in range(1000)])
+    requests = spark.range(0, 200, 1, 1).selectExpr("id AS request_id", "'u' AS user_id", "'ALL' AS outcome", "0.5D AS threshold")
+    tasks = answer(requests, payments, GOLDEN_ROLES).groupBy(F.spark_partition_id()).agg(F.count("seq").alias("n"), F.max("seq").alias("last")).collect()
+    assert sum(t.n for t in tasks) == 200 * per_request and max(t.last for t in tasks) == per_request
+    assert max(t.n for t in tasks) < 200 * per_request / 2

@@ -65,7 +65,7 @@ def test_single_partition_steps_only_see_aggregated_rows(spark, data_root, name)
         assert any(op in below for op in ("Aggregate", "TakeOrderedAndProject", "Limit")), below
 
 
-@pytest.mark.parametrize("answer, per_request", [(lookups.lookup_history_review, 1000)])
+@pytest.mark.parametrize("answer, per_request", [(lookups.lookup_history_review, 1000), (lookups.lookup_history_segments, 999)])
 def test_one_much_requested_history_spreads_over_tasks(spark, answer, per_request):
     # Made up for the test: one user with all payments within an hour, and 200 requests for it.
     start = dt.datetime(2024, 1, 1, 9)

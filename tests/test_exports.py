@@ -81,6 +81,15 @@ def test_lookup_export_writes_one_folder_per_request(spark, data_root, scratch):
     assert counts == expected
 
 
+def test_lookup_export_holds_the_reviewed_rows_and_nothing_else(spark, data_root, scratch):
+    tables_dir, out = f"{data_root}/sf0.01", f"{scratch}/once"
+    batch.lookup_history_csv_export(spark, tables_dir, out_dir=out)
+    assert os.listdir(out) == ["histories"]
+    review = batch.lookup_history_review(spark, tables_dir)
+    back = read_csv_export(spark, f"{out}/histories", review.schema).select(*review.columns)
+    assert normalized(back.collect(), review.columns) == normalized(review.collect(), review.columns)
+
+
 def test_long_exports_are_cut_into_files(spark, scratch, monkeypatch):
     monkeypatch.setattr("score_audit.sources.sinks.ROWS_PER_FILE", 2, raising=False)
     df = spark.createDataFrame(ROWS, SCHEMA).coalesce(1)

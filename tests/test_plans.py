@@ -65,12 +65,26 @@ def test_single_partition_steps_only_see_aggregated_rows(spark, data_root, name)
         assert any(op in below for op in ("Aggregate", "TakeOrderedAndProject", "Limit")), below
 
 
-@pytest.mark.parametrize("answer, per_request", [(lookups.lookup_history_review, 1000), (lookups.lookup_history_segments, 999)])
-def test_one_much_requested_history_spreads_over_tasks(spark, answer, per_request):
-    # Made up for the test: one user with all payments within an hour, and 200 requests for it.
+def _much_requested(spark):
+    # Made up for the tests: one user with all payments within an hour, and 200 requests for it.
     start = dt.datetime(2024, 1, 1, 9)
     payments = golden(spark, [(i, "u", start + dt.timedelta(seconds=i), 1.0, 0, 0.1) for i in range(1000)])
     requests = spark.range(0, 200, 1, 1).selectExpr("id AS request_id", "'u' AS user_id", "'ALL' AS outcome", "0.5D AS threshold")
+    return requests, payments
+
+
+@pytest.mark.parametrize("answer, per_request", [(lookups.lookup_history_review, 1000), (lookups.lookup_history_segments, 999)])
+def test_one_much_requested_history_spreads_over_tasks(spark, answer, per_request):
+    requests, payments = _much_requested(spark)
     tasks = answer(requests, payments, GOLDEN_ROLES).groupBy(F.spark_partition_id()).agg(F.count("seq").alias("n"), F.max("seq").alias("last")).collect()
     assert sum(t.n for t in tasks) == 200 * per_request and max(t.last for t in tasks) == per_request
     assert max(t.n for t in tasks) < 200 * per_request / 2
+
+
+def test_rows_by_request_come_in_few_long_stretches(spark):
+    requests, payments = _much_requested(spark)
+    review = lookups.lookup_history_review(requests, payments, GOLDEN_ROLES, by_request=True)
+    stretches = review.groupBy(F.spark_partition_id().alias("task"), "request_id").agg(F.count("seq").alias("n")).collect()
+    tasks = {task: sum(s.n for s in stretches if s.task == task) for task in {s.task for s in stretches}}
+    assert sum(tasks.values()) == 200 * 1000 and max(tasks.values()) < 200 * 1000 / 2
+    assert len(stretches) < 2 * 200
